@@ -107,17 +107,23 @@ tk AS ({TOKENIZE_POSTS.replace(' AS tokens', ' AS tok')}),
 ns AS (SELECT line_id, {_NO_STOP} AS nostop FROM tk, stop)
 SELECT line_id, {_LEMMATIZED} AS tokens FROM ns, lem"""
 
-CLEAN_POSTS_CTE = f"""{PARSED_LINES_CTE},
-{WORD_LISTS_CTE},
+def clean_chain(source: str) -> str:
+    """CTEs ``firsts`` .. ``clean``: first line per (symbol, tweet) of ``source``, cleaned to tokens."""
+    return f"""
 firsts AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, tweet ORDER BY line_id) AS _rn FROM valid
+    SELECT *, row_number() OVER (PARTITION BY symbol, tweet ORDER BY line_id) AS _rn FROM {source}
   ) WHERE _rn = 1
 ),
 tk AS (SELECT *, {_tokens(_normalize(_strip_noise('tweet')))} AS tok FROM firsts),
 ns AS (SELECT *, {_NO_STOP} AS nostop FROM tk, stop),
 clean AS (SELECT line_id, post_id, symbol, author_id, lang, created_at, {_LEMMATIZED} AS tokens FROM ns, lem)"""
 
+
+CLEAN_POSTS_CTE = f"""{PARSED_LINES_CTE},
+{WORD_LISTS_CTE},
+{clean_chain("valid")}"""
+
 CLEAN_RAW_POSTS = f"WITH {CLEAN_POSTS_CTE}\nSELECT * FROM clean"
 
 CLEAN_TOKEN_TEXT = f"WITH {CLEAN_POSTS_CTE}\nSELECT line_id, created_at, array_to_string(tokens, ' ') AS tokens_text FROM clean"
