@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 
 
-def by_day() -> Window:
-    """Rows of one symbol in date order."""
-    return Window.partitionBy("symbol").orderBy("trade_date")
+def by_day(keys: Sequence[str] = ("symbol",)) -> Window:
+    """Rows of one series (by default one symbol) in date order."""
+    return Window.partitionBy(*keys).orderBy("trade_date")
 
 
-def whole_symbol() -> Window:
-    """All rows of one symbol, unordered."""
-    return Window.partitionBy("symbol")
+def whole_symbol(keys: Sequence[str] = ("symbol",)) -> Window:
+    """All rows of one series (by default one symbol), unordered."""
+    return Window.partitionBy(*keys)
 
 
 SERIES_VALUES = ("open", "high", "low", "close", "volume")
@@ -66,14 +66,15 @@ def shift_target(bars: DataFrame, col: str = "close", steps: int = 5, name: str
             .where("_has_later").drop("_has_later"))
 
 
-def chrono_split(series: DataFrame, fraction: Decimal = TRAIN_FRACTION) -> DataFrame:
+def chrono_split(series: DataFrame, fraction: Decimal = TRAIN_FRACTION,
+                 keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """``row_no`` in date order and ``split``: the first ceil(fraction * n) rows 'train', the rest 'test'.
 
     The product is taken in decimal arithmetic: in binary floating point 0.8 * 35 exceeds 28.
     """
-    n = F.count(F.lit(1)).over(whole_symbol()).cast("decimal(20,0)")
+    n = F.count(F.lit(1)).over(whole_symbol(keys)).cast("decimal(20,0)")
     n_train = F.ceil(n * F.lit(Decimal(fraction)))
-    return (series.withColumn("row_no", F.row_number().over(by_day()).cast("bigint"))
+    return (series.withColumn("row_no", F.row_number().over(by_day(keys)).cast("bigint"))
             .withColumn("n_train", n_train.cast("bigint"))
             .withColumn("split", F.when(F.col("row_no") <= F.col("n_train"), "train").otherwise("test")))
 
@@ -111,7 +112,7 @@ def unscale(p: Column, lo: Column, hi: Column) -> Column:
 
 
 def scale_by_train(split: DataFrame, features: Sequence[str] = SERIES_FEATURES,
-                   suffix: dict[str, str] | None = None) -> DataFrame:
+                   suffix: dict[str, str] | None = None, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Scale each feature with the min and max of the symbol's 'train' rows (zero range as 1).
 
     The train range is a windowed min/max over the symbol partition that the split already
@@ -122,7 +123,7 @@ def scale_by_train(split: DataFrame, features: Sequence[str] = SERIES_FEATURES,
     for f in features:
         x = F.col(f).cast("double")
         train_x = F.when(F.col("split") == "train", x)
-        lo, hi = F.min(train_x).over(whole_symbol()), F.max(train_x).over(whole_symbol())
+        lo, hi = F.min(train_x).over(whole_symbol(keys)), F.max(train_x).over(whole_symbol(keys))
         out = out.withColumn(names.get(f, f"{f}_s"), scale(x, lo, hi))
     return out
 
