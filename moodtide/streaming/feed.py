@@ -140,16 +140,18 @@ def daily_state_function():
                                 "n_scores": [count]})
             return
         watermark = state.getCurrentWatermarkMs()
-        total, count = state.get if state.exists else (None, 0)
+        seen = state.exists
+        total, count = state.get if seen else (None, 0)
         for pdf in batches:
             times = pd.to_datetime(pdf["created_time"], utc=True)
-            ms = times.astype("int64") // 1_000_000 if times.dtype.kind == "M" else times
+            ms = times.astype("int64") // 1_000_000
             fresh = pdf[(ms.to_numpy() > watermark)]
+            seen = seen or len(fresh) > 0
             scores = fresh["score"].dropna().astype("float64")
             if len(scores):
                 total = (0.0 if total is None else total) + float(scores.sum())
                 count += int(len(scores))
-        if state.exists or total is not None or count:
+        if seen:
             state.update((total, count))
             end = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
             state.setTimeoutTimestamp(int(end.timestamp() * 1000) - 1)
