@@ -75,7 +75,9 @@ def search_keyword(posts: DataFrame, tickers: DataFrame, lang: str = "en") -> Da
     keywords = tickers.select("symbol", F.col("keyword").alias("_keyword"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{Nd}_])\Q"), F.col("_keyword"), F.lit(r"\E(?![\p{L}\p{Nd}_])"))
     joined = posts.where(F.col("lang") == lang).join(keywords, "symbol", "inner")
-    matched = joined.withColumn("_pattern", pattern).where(F.expr("tweet RLIKE _pattern"))
+    # A cheap containment test first, so the per-row pattern is compiled only for candidates.
+    candidates = joined.where(F.instr(F.lower("tweet"), F.lower("_keyword")) > 0)
+    matched = candidates.withColumn("_pattern", pattern).where(F.expr("tweet RLIKE _pattern"))
     return matched.drop("_pattern", "_keyword")
 
 
