@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.llm.staging import stored
+
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 DIGIT = re.compile("[0-9]")
@@ -89,7 +91,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     as empty, null hosts as one host of their own.
     """
     # Read twice below; one pass over the texts is enough.
-    rows = measured(docs, id_col, text_col, host_col).checkpoint()
+    rows = stored(measured(docs, id_col, text_col, host_col), "line-measures")
     lines = rows.select("host", "text_key", F.explode("lines").alias("l")).select("host", "text_key", "l.*").distinct()
     common = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
               .where(F.col("documents") > max_documents).select("host", "line"))

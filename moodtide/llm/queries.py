@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import language_id, line_quality, personal_data, secret_ledger
-from moodtide.session import scratch_root
+from moodtide.llm import language_id, line_quality, main_text, near_duplicates, packing, personal_data, secret_ledger
 from moodtide.sources.tables import read_table
 
 
@@ -38,9 +37,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         span_text("spans", personal_data.KINDS).alias("spans"))
 
 
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
 def line_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document by its own text and its host's common lines."""
-    scratch_root(spark)
     return line_quality.score_quality(read_table(spark, tables_dir, "documents"))
 
 
@@ -60,3 +63,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder(3) == 1
     model = language_id.train(docs.where(~held_out))
     return language_id.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every saved web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
