@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import language_id, line_quality, main_text, near_duplicates, packing, personal_data, secret_ledger
+from moodtide.llm import language_id, latent_leaks, line_quality, main_text, mixing_lm, near_duplicates, packing, personal_data, secret_ledger, token_files
+from moodtide.session import scratch_dir
 from moodtide.sources.tables import read_table
 
 
@@ -76,3 +77,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or paraphrased."""
+    return latent_leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids as compressed files and read back where each one lies, with a checksum."""
+    path = scratch_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def mixing_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document, learnt from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (id_remainder(7) == 2).alias("held_out"))
+    return mixing_lm.score_texts(docs, "held_out")
