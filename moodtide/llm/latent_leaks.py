@@ -170,17 +170,21 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
 def leaks_in(numbers: np.ndarray, ends: np.ndarray, index: Index) -> dict[tuple[int, int], float]:
     """Best share of each item's words that a text has in order, by (text, item), for leaks only."""
     found: dict[tuple[int, int], float] = {}
-    sums = np.vstack([np.zeros((1, index.table.shape[1])), np.cumsum(index.table[numbers], axis=0, dtype=np.float64)])
+    step = max(1, int(index.widths.min()) // 4)  # words are summed by so many, then by windows
+    cells = np.append(numbers, np.full(-len(numbers) % step, -1))
+    cells = index.table[cells].reshape(-1, step, index.table.shape[1]).sum(axis=1)
+    sums = np.vstack([np.zeros((1, cells.shape[1])), np.cumsum(cells, axis=0, dtype=np.float64)])
     for width in np.unique(index.widths).tolist():
         chosen = np.flatnonzero(index.widths == width)
-        at = np.arange(0, len(numbers), max(1, width // 4))
-        windows = (sums[np.minimum(at + width, len(numbers))] - sums[at]).astype(np.float32)
+        at = np.arange(0, len(cells), max(1, width // 4 // step))
+        windows = (sums[np.minimum(at + width // step, len(cells))] - sums[at]).astype(np.float32)
+        at *= step
         windows /= np.linalg.norm(windows, axis=1, keepdims=True) + 1e-9
         near, which = np.nonzero(windows @ index.vectors[chosen].T >= index.min_cosine)
         text = np.searchsorted(ends, at[near], "right")
         for k, item, doc in zip(at[near].tolist(), chosen[which].tolist(), text.tolist()):
             # A window may begin in one text and lie mostly in the next.
-            for own in {doc, min(int(np.searchsorted(ends, k + width // 2, "right")), len(ends) - 1)}:
+            for own in {doc, int(np.searchsorted(ends, min(k + width // 2, len(numbers) - 1), "right"))}:
                 if found.get((own, item), 0) == 1:
                     continue
                 words = index.items.words[item]
@@ -198,7 +202,7 @@ def prepared(docs: DataFrame, benchmark: DataFrame, text_col: str, min_cosine: f
     return build_index(docs, items, text_col, min_cosine, min_share, loose_share) if items.ids else None
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_cosine: float = 0.6,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_cosine: float = 0.65,
                min_share: float = 0.7, loose_share: float = 0.6) -> DataFrame:
     """(id, item_id, share) of every benchmark item that a row's text holds.
 
@@ -226,7 +230,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return rows.mapInArrow(search, schema).withColumnRenamed("id", id_col)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", min_cosine: float = 0.6, min_share: float = 0.7,
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", min_cosine: float = 0.65, min_share: float = 0.7,
                loose_share: float = 0.6) -> DataFrame:
     """The rows, with all their columns, whose text holds no benchmark item."""
     index = prepared(docs, benchmark, text_col, min_cosine, min_share, loose_share)
