@@ -54,6 +54,12 @@ def entries_inline(tokens: Column, table_map: Column) -> Column:
     return F.transform(tokens, lambda t: F.try_element_at(table_map, t))
 
 
+def one_per_key(table: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """``key`` and ``fields``, the least entry for each non-null key, so that repeated words do no harm."""
+    least = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*fields)).alias("_least"))
+    return least.select(key, *[F.col(f"_least.{f}").alias(f) for f in fields])
+
+
 def with_entries(df: DataFrame, row_key: str, tokens_col: str, table: DataFrame, key: str,
                  fields: Sequence[str], out_col: str,
                  inline_limit: int = INLINE_MAX_ENTRIES) -> DataFrame:
@@ -61,7 +67,7 @@ def with_entries(df: DataFrame, row_key: str, tokens_col: str, table: DataFrame,
 
     ``row_key`` must identify rows of ``df``; it is used only by the join path.
     """
-    small = table.select(key, *fields)
+    small = one_per_key(table, key, fields)
     rows = bounded_rows(small, inline_limit)
     if rows is not None:
         return df.withColumn(out_col, entries_inline(F.col(tokens_col), inline_map(rows, key, fields)))
@@ -70,14 +76,13 @@ def with_entries(df: DataFrame, row_key: str, tokens_col: str, table: DataFrame,
 
 def _with_entries_join(df: DataFrame, row_key: str, tokens_col: str, table: DataFrame, key: str,
                        fields: Sequence[str], out_col: str) -> DataFrame:
-    exploded = df.select(row_key, F.posexplode(tokens_col).alias("_pos", "_tok"))
+    tokens = df.select(row_key, F.posexplode(tokens_col).alias("_pos", "_tok"))
     entries = table.select(F.col(key).alias("_tok"), F.struct(*fields).alias("_entry"))
-    found = (exploded.join(entries, "_tok", "inner")
-             .groupBy(row_key)
-             .agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_entry"))).alias("_found")))
-    joined = df.join(found, row_key, "left")
-    aligned = F.transform(F.col(tokens_col), lambda t, i: F.try_element_at(F.col("_found"), i))
-    return joined.withColumn(out_col, aligned).drop("_found")
+    aligned = (tokens.join(entries, "_tok", "left").groupBy(row_key)
+               .agg(F.sort_array(F.collect_list(F.struct("_pos", "_entry"))).alias("_found"))
+               .select(row_key, F.col("_found._entry").alias(out_col)))
+    return df.join(aligned, row_key, "left").withColumn(
+        out_col, F.when(F.size(tokens_col) == 0, F.array()).otherwise(F.col(out_col)))
 
 
 def drop_listed(df: DataFrame, row_key: str, tokens_col: str, words: DataFrame, word_col: str = "word",
@@ -89,14 +94,19 @@ def drop_listed(df: DataFrame, row_key: str, tokens_col: str, words: DataFrame,
         return df.withColumn(tokens_col, F.filter(tokens_col, lambda t: ~F.array_contains(listed, t)))
     marked = with_entries(df, row_key, tokens_col, words.withColumn("_listed", F.lit(True)), word_col,
                           ["_listed"], "_marks", inline_limit=-1)
-    kept = F.filter(F.transform(tokens_col, lambda t, i: F.struct(t.alias("t"), F.get(F.col("_marks"), i).alias("m"))),
-                    lambda z: z["m"].isNull())
-    return marked.withColumn(tokens_col, F.transform(kept, lambda z: z["t"])).drop("_marks")
+    # Both arrays are arguments here, so they are evaluated once for a row and not for every token.
+    pairs = F.zip_with(tokens_col, "_marks", lambda t, m: F.struct(t.alias("t"), m.alias("m")))
+    kept = F.transform(F.filter(pairs, lambda z: z["m"].isNull()), lambda z: z["t"])
+    return marked.withColumn(tokens_col, kept).drop("_marks")
 
 
 def replace_mapped(df: DataFrame, row_key: str, tokens_col: str, mapping: DataFrame, from_col: str,
                    to_col: str, inline_limit: int = INLINE_MAX_ENTRIES) -> DataFrame:
     """Replace each token found in ``mapping[from_col]`` by ``to_col``; others pass through."""
-    mapped = with_entries(df, row_key, tokens_col, mapping, from_col, [to_col], "_mapped", inline_limit)
-    replaced = F.transform(tokens_col, lambda t, i: F.coalesce(F.get(F.col("_mapped"), i)[to_col], t))
+    rows = bounded_rows(one_per_key(mapping, from_col, [to_col]), inline_limit)
+    if rows is not None:
+        entries = inline_map(rows, from_col, [to_col])
+        return df.withColumn(tokens_col, F.transform(tokens_col, lambda t: F.coalesce(F.try_element_at(entries, t)[to_col], t)))
+    mapped = with_entries(df, row_key, tokens_col, mapping, from_col, [to_col], "_mapped", inline_limit=-1)
+    replaced = F.zip_with(tokens_col, "_mapped", lambda t, m: F.coalesce(m[to_col], t))
     return mapped.withColumn(tokens_col, replaced).drop("_mapped")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,22 +19,17 @@ def daily_scores(df: DataFrame, time_col: str = "created_time", score_col: str =
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """Add the 1-based place of each row in ``order_cols`` order (ties broken arbitrarily).
+def with_position(df: DataFrame, time_col: str, name: str = "position") -> DataFrame:
+    """Add the 1-based place of each row in ascending order of ``time_col`` (ties broken arbitrarily).
 
-    A global ``row_number()`` would move every row into one task.  Instead the rows are range
-    partitioned on the order, numbered within each partition, and shifted by the row counts of the
-    earlier partitions -- a table with one row per partition.
+    A global ``row_number()`` would move every row into one task.  Rows are numbered within their UTC
+    day instead, and shifted by the number of rows of all earlier days, a table with one row per day.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_part", F.coalesce(
-        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+    days = df.withColumn("_day", F.coalesce(F.to_date(time_col), F.lit("0001-01-01").cast("date")))
+    sizes = days.groupBy("_day").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_day", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_day").orderBy(time_col))
+    return (days.withColumn("_place", place).join(offsets, "_day")
+            .withColumn(name, (F.col("_offset") + F.col("_place")).cast("bigint"))
+            .drop("_day", "_place", "_offset"))

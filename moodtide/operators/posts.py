@@ -65,6 +65,11 @@ def first_per_text(posts: DataFrame, keep: list[str], keys: tuple[str, ...] = ("
                           *[F.col(f"_first.{c}").alias(c) for c in payload], "n_copies")
 
 
+def case_folded(text: str) -> Column:
+    """``text`` in the form in which a case-insensitive pattern compares it: equal for all that it matches."""
+    return F.translate(F.lower(F.translate(F.upper(text), "\u0130", "I")), "\u03c2", "\u03c3")
+
+
 def search_keyword(posts: DataFrame, tickers: DataFrame, lang: str = "en") -> DataFrame:
     """Lines in ``lang`` whose tweet names their symbol's keyword as a whole word, in any case.
 
@@ -76,7 +81,7 @@ def search_keyword(posts: DataFrame, tickers: DataFrame, lang: str = "en") -> Da
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{Nd}_])\Q"), F.col("_keyword"), F.lit(r"\E(?![\p{L}\p{Nd}_])"))
     joined = posts.where(F.col("lang") == lang).join(keywords, "symbol", "inner")
     # A cheap containment test first, so the per-row pattern is compiled only for candidates.
-    candidates = joined.where(F.instr(F.lower("tweet"), F.lower("_keyword")) > 0)
+    candidates = joined.where(F.contains(case_folded("tweet"), case_folded("_keyword")))
     matched = candidates.withColumn("_pattern", pattern).where(F.expr("tweet RLIKE _pattern"))
     return matched.drop("_pattern", "_keyword")
 

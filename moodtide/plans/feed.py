@@ -33,7 +33,7 @@ def sum_score_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sorted_time_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-time totals in ascending time order with their 1-based position."""
     sums = A.sum_score_by_time(_feed(spark, tables_dir))
-    return A.with_position(sums, ["created_time"]).select("position", "created_time", "sum_score")
+    return A.with_position(sums, "created_time").select("position", "created_time", "sum_score")
 
 
 def feed_daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,9 +42,10 @@ def price_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Symbols starting with A to M use one spelling, the rest the other.
     """
-    daily = daily_sentiment_prices(spark, tables_dir).checkpoint()
-    first = F.substring("symbol", 1, 1)
     base = scratch_dir(spark, "price-csv")
+    daily_sentiment_prices(spark, tables_dir).write.parquet(f"{base}/daily")
+    daily = spark.read.parquet(f"{base}/daily")
+    first = F.substring("symbol", 1, 1)
     early, late = f"{base}/a_to_m", f"{base}/n_to_z"
     IO.write_price_csv(daily.where(first <= "M"), early, "Sentiment_Score")
     IO.write_price_csv(daily.where(first > "M"), late, "SentimentScore")

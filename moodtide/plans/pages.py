@@ -28,13 +28,13 @@ def usable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cap_pages_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole pages of each run, in order, until the run has at least 500 posts."""
-    return G.kept_pages(_pages(spark, tables_dir)).select(
+    return G.kept_pages(_pages(spark, tables_dir).drop("data")).select(
         "run_id", "page_no", "page_id", "result_count", "posts_before")
 
 
 def running_post_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative collected posts after each kept page, per symbol across periods and runs."""
-    return G.running_totals(G.kept_pages(_pages(spark, tables_dir)))
+    return G.running_totals(G.kept_pages(_pages(spark, tables_dir).drop("data")))
 
 
 def collect_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:

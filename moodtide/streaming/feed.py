@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtide.operators.aggregate import daily_scores, sum_score_by_time, with_position
+from moodtide.operators.aggregate import sum_score_by_time, with_position
 
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_id", T.LongType()),
@@ -76,7 +76,7 @@ def run_sorted_snapshot(stream: DataFrame, snapshot_dir: str, checkpoint: str, n
     totals = sum_score_by_time(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ordered = with_position(batch, ["created_time"]).select("position", "created_time", "sum_score")
+        ordered = with_position(batch, "created_time").select("position", "created_time", "sum_score")
         ordered.write.mode("overwrite").parquet(snapshot_dir)
 
     writer = (totals.writeStream.queryName(name).outputMode("complete")
@@ -151,10 +151,17 @@ def daily_state_function():
             if len(scores):
                 total = (0.0 if total is None else total) + float(scores.sum())
                 count += int(len(scores))
-        if seen:
+        if not seen:
+            return
+        end = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        timeout = int(end.timestamp() * 1000) - 1
+        if timeout > watermark:
             state.update((total, count))
-            end = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-            state.setTimeoutTimestamp(int(end.timestamp() * 1000) - 1)
+            state.setTimeoutTimestamp(timeout)
+        else:  # only late rows came, for a day that is over: its timeout would lie in the past
+            if state.exists:
+                state.remove()
+            yield pd.DataFrame({"symbol": [symbol], "day": [day], "sentiment_score": [total], "n_scores": [count]})
 
     return update
 
@@ -181,11 +188,6 @@ def run_daily_sentiment(stream: DataFrame, table_dir: str, checkpoint: str, dela
     return _trigger(writer, available_now).start()
 
 
-def batch_daily_scores(feed: DataFrame) -> DataFrame:
-    """The batch counterpart of the daily stream, over all rows however late."""
-    return daily_scores(feed)
-
-
 __all__ = ["FEED_SCHEMA", "read_feed_stream", "run_sum_scores_by_time", "read_latest_totals",
            "run_sorted_snapshot", "final_sums", "run_final_sums", "daily_sentiment_stream",
-           "run_daily_sentiment", "batch_daily_scores"]
+           "run_daily_sentiment"]
