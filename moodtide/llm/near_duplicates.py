@@ -5,9 +5,10 @@ shingles, so if the hash range is cut into ``n1`` cells, some cell holds few of
 That cell is cut again into ``n2`` parts, and one of the enumerated choices of parts must be equal in
 both sets: it is their shared signature.  Candidates are then compared exactly.
 
-Work is by distinct set, so copies cost nothing.  Each set is first compared with the smallest set
-key it shares a signature with, which joins large groups with one comparison a member.  Only pairs
-of sets that share a signature and are still in different components are compared after that.
+Work is by distinct set, so copies cost nothing.  Each set is first compared with the most central
+set it shares a signature with, which joins large groups with one comparison a member.  After that
+only pairs that share a signature, are still in different components and aren't ruled out by their
+sizes or distances are compared.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from moodtide.llm.shingles import WordHashes, mixed, set_key, shingle_set
 from moodtide.llm.staging import stored
 
 SIGNATURES_PER_BUCKET = 2_000_000
+SIGNATURES_PER_BATCH = 500_000
 RARE = 0.01
+SPARE_SHARE = 0.15
+POPULAR = 24
 
 
 class Cells(NamedTuple):
@@ -56,7 +60,8 @@ def cells_for(least: int, most: int, k: int) -> Cells:
     for k2 in range(min(k, 4) + 1):
         for n2 in range(k2 + 1, k2 + 5):
             need = k // (k2 + 1) + 1
-            for spare in range(0, max(3, need // 4)):
+            least_spare = int(SPARE_SHARE * need) if k2 == 0 else 0
+            for spare in range(least_spare, least_spare + max(3, need // 4)):
                 n1 = need + spare
                 empty = n1 * comb(n2, k2) * (1 - (n2 - k2) / (n1 * n2)) ** least
                 cost = (above(empty, spare) > RARE, n1 * comb(n2, k2))
@@ -74,16 +79,21 @@ def band_of(size: int, percent: int) -> list[tuple[int, int, int]]:
     return [(number, least, most)] + ([below] if below else [])
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a sorted set: any two sets with the given Jaccard percent share at least one."""
-    found, sums = [], np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles), dtype=np.uint64)])
-    for number, least, most in band_of(len(shingles), percent):
-        k = (100 - percent) * (most + most * 100 // percent) // (100 + percent)
-        cut = cells_for(least, most, k)
+def signatures(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """For each band of a sorted set its signatures, and how many of them it can do without.
+
+    Any two sets with the given Jaccard percent share at least one signature, and still do when each
+    leaves out as many as it can do without.
+    """
+    found, size = [], len(shingles)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles), dtype=np.uint64)])
+    for number, least, most in band_of(size, percent):
+        differences = lambda a, b: (100 - percent) * (a + b) // (100 + percent)
+        cut = cells_for(least, most, differences(most, most * 100 // percent))
         parts = cut.n1 * cut.n2
         edges = np.arange(parts + 1, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         at = np.searchsorted(shingles, edges)
-        at[-1] = len(shingles)
+        at[-1] = size
         content = (sums[at[1:]] - sums[at[:-1]]).reshape(cut.n1, cut.n2)
         held = np.diff(at).reshape(cut.n1, cut.n2)
         place = np.arange(cut.n1, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(number << 44)
@@ -92,10 +102,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             keys.append(mixed(content[:, chosen].sum(axis=1, dtype=np.uint64) + mixed(place + np.uint64(no + 1))))
             filled.append(held[:, chosen].sum(axis=1) > 0)
         keys, filled = np.stack(keys), np.stack(filled)
+        # Differences to the largest partner that shares this band, each of which spoils one cell at most.
+        partner = size * 100 // percent if size <= most else most
+        room = cut.n1 - 1 - differences(size, partner) // (cut.k2 + 1) - int((~filled.all(axis=0)).sum())
         # Empty choices say little; they are needed only where more cells have one than can be spared.
-        enough = (~filled.all(axis=0)).sum() <= cut.spare
-        found.append(keys[filled] if enough else keys.ravel())
-    return np.concatenate(found)
+        found.append((keys[filled], room if cut.k2 == 0 else 0) if room >= 0 else (keys.ravel(), 0))
+    return found
 
 
 def set_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -113,32 +125,46 @@ def set_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def shared_signatures(docs: DataFrame, text_col: str, percent: int, buckets: int) -> DataFrame:
-    """(signature, set) of all signatures that at least two different sets have.
+    """(signature, set, band, room) of all signatures that at least two different sets have.
+
+    ``room`` is how many signatures the set can do without in that one of its two bands.
 
     Signatures travel as packed arrays, one for each bucket of their hash range and batch of texts.
     """
-    entry = np.dtype([("signature", "<u4"), ("set", "<i8")])
+    entry = np.dtype([("signature", "<u4"), ("set", "<i8"), ("room", "<i2")])  # room is negative in the lower band
+
+    def packed(keys: list[np.ndarray], sets: list[int], rooms: list[int]) -> pa.RecordBatch:
+        key, sizes = np.concatenate(keys), [len(k) for k in keys]
+        bucket = ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        entries = np.empty(len(key), entry)
+        entries["signature"] = key[order].astype(np.uint32)
+        entries["set"] = np.repeat(np.array(sets, np.int64), sizes)[order]
+        entries["room"] = np.repeat(np.array(rooms, np.int16), sizes)[order]
+        ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
+        rows = [(b, entries[start:end].tobytes()) for b, (start, end) in enumerate(zip([0, *ends], ends)) if end > start]
+        return pa.RecordBatch.from_arrays([pa.array([b for b, _ in rows], pa.int64()), pa.array([x for _, x in rows], pa.binary())],
+                                          ["bucket", "entries"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, seen, size = WordHashes(), set(), 0
+        keys, sets, rooms = [], [], []
         for batch in batches:
-            keys, sets, seen = [], [], set()
             for text in batch.column(0):
                 shingles = shingle_set(text.as_py(), hashes)
-                if len(shingles) and (own := set_key(shingles)) not in seen:
-                    seen.add(own)
-                    keys.append(signatures(shingles, percent))
-                    sets.append(np.full(len(keys[-1]), own, np.int64))
-            if keys:
-                key = np.concatenate(keys)
-                bucket = (key >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                packed = np.empty(len(key), entry)
-                packed["signature"], packed["set"] = key[order].astype(np.uint32), np.concatenate(sets)[order]
-                ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
-                rows = [(b, packed[start:end].tobytes()) for b, (start, end) in enumerate(zip([0, *ends], ends)) if end > start]
-                yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in rows], pa.int64()), pa.array([x for _, x in rows], pa.binary())],
-                                                 ["bucket", "entries"])
+                if not len(shingles) or (own := set_key(shingles)) in seen:
+                    continue
+                seen.add(own)
+                for lower, (signed, room) in enumerate(signatures(shingles, percent)):
+                    keys.append(signed)
+                    sets.append(own)
+                    rooms.append(-1 - min(room, 30_000) if lower else min(room, 30_000))
+                    size += len(signed)
+                if size >= SIGNATURES_PER_BATCH:
+                    yield packed(keys, sets, rooms)
+                    keys, sets, rooms, size = [], [], [], 0
+        if size:
+            yield packed(keys, sets, rooms)
 
     def match(table: pa.Table) -> pa.Table:
         entries = np.concatenate([np.frombuffer(x.as_buffer(), entry) for x in table.column("entries")])
@@ -149,31 +175,78 @@ def shared_signatures(docs: DataFrame, text_col: str, percent: int, buckets: int
         same = entries["signature"][1:] == entries["signature"][:-1]
         shared = entries[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
         key = shared["signature"].astype(np.int64) + (table.column("bucket")[0].as_py() << 32)
-        return pa.table({"signature": key, "set": shared["set"].astype(np.int64)})
+        room = shared["room"].astype(np.int32)
+        return pa.table({"signature": key, "set": shared["set"].astype(np.int64), "band": (room < 0).astype(np.int32),
+                         "room": np.where(room < 0, -1 - room, room)})
+
+    signed = docs.select(F.col(text_col).alias("text")).mapInArrow(sign, "bucket long, entries binary")
+    return signed.groupBy("bucket").applyInArrow(match, "signature long, set long, band int, room int")
 
-    packed = docs.select(F.col(text_col).alias("text")).mapInArrow(sign, "bucket long, entries binary")
-    return packed.groupBy("bucket").applyInArrow(match, "signature long, set long")
 
+def telling(shared: DataFrame) -> DataFrame:
+    """(signature, set) without popular signatures wherever a set can do without all of its own.
 
-def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose shingle sets have the given Jaccard percent."""
+    A passage that many documents quote gives them signatures in common though they aren't similar.
+    Sets that consist mostly of such signatures, as in large groups of near copies, keep them.
+    """
+    popular = shared.groupBy("signature").count().where(F.col("count") > POPULAR).select("signature", F.lit(1).alias("popular"))
+    marked = shared.join(popular, "signature", "left")
+    enough = marked.groupBy("set", "band").agg((F.count("popular") <= F.first("room")).alias("spared"))
+    return marked.join(enough, ["set", "band"]).where("popular IS NULL OR NOT spared").select("signature", "set")
+
+
+def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``common`` and ``joint``, the sizes of their sets' intersection and union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last, left = WordHashes(), None, None
         for batch in batches:
             a, b, text_a, text_b = batch.columns
-            holds = []
+            common, joint = [], []
             for k in range(batch.num_rows):
                 if (key := a[k].as_py()) != last:
                     last, left = key, shingle_set(text_a[k].as_py(), hashes)
                 right = shingle_set(text_b[k].as_py(), hashes)
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                holds.append(100 * common >= percent * (len(left) + len(right) - common))
-            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(holds, pa.bool_()))
+                common.append(len(np.intersect1d(left, right, assume_unique=True)))
+                joint.append(len(left) + len(right) - common[-1])
+            yield pa.RecordBatch.from_arrays([a, b, pa.array(common, pa.int64()), pa.array(joint, pa.int64())], ["a", "b", "common", "joint"])
 
     both = (pairs.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, common long, joint long")
+
+
+def centres(shared: DataFrame) -> DataFrame:
+    """(b, a): for each set the most central set that it shares a signature with, if that isn't itself.
+
+    The more signatures a set shares, the more central it is: originals come before their edits.
+    """
+    rank = F.struct(F.col("degree"), F.col("set"))
+    ranked = shared.join(shared.groupBy("set").agg(F.count(F.lit(1)).alias("degree")), "set").select("signature", "set", rank.alias("rank"))
+    first = ranked.groupBy("signature").agg(F.max("rank").alias("centre"))
+    return (ranked.join(first, "signature").groupBy(F.col("set").alias("b")).agg(F.max("centre").alias("centre"))
+            .select("b", F.col("centre.set").alias("a")).where("a <> b"))
+
+
+def open_pairs(shared: DataFrame, sizes: DataFrame, tested: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a signature, are in different components and may still be similar.
+
+    Two sets can't be if their sizes differ too much, or if their distances to the same centre do:
+    Jaccard distance obeys the triangle inequality.
+    """
+    far = (100 - percent) / 100 + 1e-9
+    known = (sizes.join(groups.withColumnRenamed("node", "set"), "set", "left")
+             .join(tested.select(F.col("b").alias("set"), F.col("a").alias("centre"), (1 - F.col("common") / F.col("joint")).alias("distance")), "set", "left")
+             .select("set", "n_shingles", F.coalesce("component", "set").alias("label"), F.coalesce("centre", "set").alias("centre"),
+                     F.coalesce("distance", F.lit(0.0)).alias("distance")))
+    placed = shared.join(known, "set")
+    split = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("signature")
+    left, right = (placed.join(split, "signature").select("signature", *[F.col(c).alias(f"{c}_{s}") for c in known.columns]) for s in "ab")
+    return (left.join(right, "signature").where("label_a <> label_b AND set_a < set_b")
+            .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+            .where((F.col("centre_a") != F.col("centre_b")) | (F.abs(F.col("distance_a") - F.col("distance_b")) <= far))
+            .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
+            .join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -188,24 +261,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     parallel = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(2 * parallel, total // SIGNATURES_PER_BUCKET)
     shared = stored(shared_signatures(docs, text_col, percent, buckets), "shared-signatures")
+    shared = stored(telling(shared), "telling-signatures")
 
     chosen = sets.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id")).join(shared.select("set").distinct(), "set")
     texts = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                    .join(chosen, "id").select("set", "text"), "candidate-texts")
-    first = shared.groupBy("signature").agg(F.min("set").alias("a"))
-    nearest = shared.join(first, "signature").groupBy(F.col("set").alias("b")).agg(F.min("a").alias("a")).where("a < b")
-    links = stored(linked(nearest.select("a", "b"), texts, percent), "first-links")
+    similar = 100 * F.col("common") >= percent * F.col("joint")
+    tested = stored(compared(centres(shared), texts), "tested-pairs")
+    links = tested.where(similar).select("a", "b")
     groups = connected_components(links)
-
-    label = F.coalesce("component", "set")
-    placed = shared.join(groups.withColumnRenamed("node", "set"), "set", "left").select("signature", "set", label.alias("label"))
-    mixed_groups = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_sets = placed.join(mixed_groups.select("signature"), "signature")
-    left, right = (open_sets.select("signature", F.col("set").alias(s), F.col("label").alias(f"label_{s}")) for s in "ab")
-    pairs = left.join(right, "signature").where("label_a <> label_b AND a < b").select("a", "b").distinct()
-    more = stored(linked(pairs.join(nearest, ["a", "b"], "left_anti"), texts, percent), "further-links")
+    sizes = sets.select("set", "n_shingles").distinct()
+    more = stored(compared(open_pairs(shared, sizes, tested, groups, percent), texts), "further-pairs").where(similar).select("a", "b")
     groups = connected_components(links.union(more)) if not more.isEmpty() else groups
 
+    label = F.coalesce("component", "set")
     labelled = (sets.join(groups.withColumnRenamed("node", "set"), "set", "left")
                 .select("id", "n_shingles", F.when(F.col("n_shingles") > 0, label).alias("label")))
     smallest = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("id").alias("component_id"))

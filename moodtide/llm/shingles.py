@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 HALF = np.uint64(32)

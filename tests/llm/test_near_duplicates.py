@@ -52,7 +52,10 @@ def edited_texts(seed: int, groups: int) -> dict[int, str]:
 def test_similar_sets_share_a_signature():
     hashes, texts = WordHashes(), list(edited_texts(3, 250).values())
     sets = [shingle_set(t, hashes) for t in texts]
-    keys = [set(near_duplicates.signatures(s, 80).tolist()) if len(s) else set() for s in sets]
+    rng, keys = random.Random(4), []
+    for s in sets:  # each set leaves out as many as it may
+        bands = near_duplicates.signatures(s, 80) if len(s) else []
+        keys.append({k for signed, room in bands for k in rng.sample(signed.tolist(), len(signed) - room)})
     similar = 0
     for i, a in enumerate(sets):
         for j in range(i):
