@@ -135,6 +135,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             cuts = best_cuts(*points, size)
             if len(cuts) > 1:
                 yield stream.emit(cuts)
+        words.trim()
         if len(stream.tokens):
             yield stream.emit(power_of_two_cuts(len(stream.tokens)))
 

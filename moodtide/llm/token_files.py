@@ -154,6 +154,7 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
                      pa.array([sizes[first:last]], pa.list_(pa.int64())), pa.array([pack_ids(ids[begin:ends[last - 1]])], pa.binary())],
                     ["container", "ids", "sizes", "data"])
                 first, number = last, number + 1
+        words.trim()
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,8 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 600_000
+KEPT_WORDS = 200_000
 MIXED_SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\pZ] [\s\v\x{1c}-\x{1f}\x{85}\pZ]"
 END = 0  # number of the pseudo-word that ends each text
 
@@ -46,14 +47,17 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.keeps_spaces, self.end_id = keeps_spaces, end_id
-        self.forget()
-
-    def forget(self) -> None:
+        self.keeps_spaces = keeps_spaces
         self.numbers: dict[str, int] = {}
-        self.ids = np.array([self.end_id], np.uint32)
+        self.ids = np.array([end_id], np.uint32)
         self.lengths = np.array([1], np.int64)
 
+    def trim(self) -> None:
+        """Keep the ids of the words that came first; frequent ones are among them."""
+        self.numbers = dict(islice(self.numbers.items(), KEPT_WORDS))
+        self.lengths = self.lengths[:len(self.numbers) + 1].copy()
+        self.ids = self.ids[:self.lengths.sum()].copy()
+
     def numbered(self, words: list[str]) -> np.ndarray:
         """The number of each word; new ones are tokenised first."""
         new = [w for w in words if w not in self.numbers]
@@ -70,7 +74,7 @@ class WordTokenizer:
         A null text is encoded as an empty one.
         """
         if len(self.numbers) > REMEMBERED_WORDS:
-            self.forget()
+            self.trim()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, MIXED_SPACE) if self.keeps_spaces else None
         apart = np.flatnonzero(whole.to_numpy(zero_copy_only=False)) if whole is not None else []
