@@ -6,14 +6,15 @@ That cell is cut again into ``n2`` parts, and one of the enumerated choices of p
 both sets: it is their shared signature.  Candidates are then compared exactly.
 
 Work is by distinct set, so copies cost nothing.  Each set is first compared with the most central
-set it shares a signature with, which joins large groups with one comparison a member.  After that
-only pairs that share a signature, are still in different components and aren't ruled out by their
-sizes or distances are compared.
+set it shares a signature with, which joins large groups with one comparison a member.  Sets that
+still share signatures across components are cut once more, into single shingles, of which each keeps
+only the rarest that a similar set can't all lack: what a large family has in common no longer pairs
+its members.  Of the pairs left, those that their sizes or distances don't rule out are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
 from math import comb, exp
@@ -21,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.llm.components import connected_components
@@ -124,8 +125,8 @@ def set_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(measure, "id long, n_shingles long, set long")
 
 
-def shared_signatures(docs: DataFrame, text_col: str, percent: int, buckets: int) -> DataFrame:
-    """(signature, set, band, room) of all signatures that at least two different sets have.
+def shared_signatures(docs: DataFrame, text_col: str, sign_set: Callable, buckets: int) -> DataFrame:
+    """(signature, set, band, room) of all signatures by ``sign_set`` that at least two different sets have.
 
     ``room`` is how many signatures the set can do without in that one of its two bands.
 
@@ -155,7 +156,7 @@ def shared_signatures(docs: DataFrame, text_col: str, percent: int, buckets: int
                 if not len(shingles) or (own := set_key(shingles)) in seen:
                     continue
                 seen.add(own)
-                for lower, (signed, room) in enumerate(signatures(shingles, percent)):
+                for lower, (signed, room) in enumerate(sign_set(shingles)):
                     keys.append(signed)
                     sets.append(own)
                     rooms.append(-1 - min(room, 30_000) if lower else min(room, 30_000))
@@ -195,6 +196,24 @@ def telling(shared: DataFrame) -> DataFrame:
     return marked.join(enough, ["set", "band"]).where("popular IS NULL OR NOT spared").select("signature", "set")
 
 
+def single_shingles(shingles: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """The finest cut of a set: every shingle is a signature."""
+    return [(shingles, 0)]
+
+
+def rarest(shingles: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(signature, set, rank): the rarest shingles of each set, one of which every similar set has too.
+
+    A similar set has at least ``percent`` of the set's shingles.  Both rank shingles by the same
+    frequencies, most frequent first, so the rarest one in common has as high a rank in both as they
+    have shingles in common.  Ranks are one too high, in case two shingles of a set have the same hash.
+    """
+    counts = shingles.groupBy("signature").agg(F.count(F.lit(1)).alias("count"))
+    frequent_first = Window.partitionBy("set").orderBy(F.desc("count"), "signature")
+    ranked = shingles.join(counts, "signature").withColumn("rank", F.row_number().over(frequent_first) + 1)
+    return ranked.join(sizes, "set").where(100 * F.col("rank") >= percent * F.col("n_shingles")).select("signature", "set", "rank")
+
+
 def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with ``common`` and ``joint``, the sizes of their sets' intersection and union."""
 
@@ -228,21 +247,27 @@ def centres(shared: DataFrame) -> DataFrame:
             .select("b", F.col("centre.set").alias("a")).where("a <> b"))
 
 
-def open_pairs(shared: DataFrame, sizes: DataFrame, tested: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a signature, are in different components and may still be similar.
+def split_signatures(placed: DataFrame) -> DataFrame:
+    """The rows of those signatures whose sets are in more than one component (``label``)."""
+    split = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return placed.join(split.select("signature"), "signature")
+
+
+def open_pairs(rare: DataFrame, sizes: DataFrame, tested: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a rare shingle, are in different components and may still be similar.
 
-    Two sets can't be if their sizes differ too much, or if their distances to the same centre do:
-    Jaccard distance obeys the triangle inequality.
+    Two sets can't be if the rarest shingle in common ranks too low, if their sizes differ too much, or
+    if their distances to the same centre do: Jaccard distance obeys the triangle inequality.
     """
     far = (100 - percent) / 100 + 1e-9
     known = (sizes.join(groups.withColumnRenamed("node", "set"), "set", "left")
              .join(tested.select(F.col("b").alias("set"), F.col("a").alias("centre"), (1 - F.col("common") / F.col("joint")).alias("distance")), "set", "left")
              .select("set", "n_shingles", F.coalesce("component", "set").alias("label"), F.coalesce("centre", "set").alias("centre"),
                      F.coalesce("distance", F.lit(0.0)).alias("distance")))
-    placed = shared.join(known, "set")
-    split = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("signature")
-    left, right = (placed.join(split, "signature").select("signature", *[F.col(c).alias(f"{c}_{s}") for c in known.columns]) for s in "ab")
+    placed = split_signatures(rare.join(known, "set"))
+    left, right = (placed.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in [*known.columns, "rank"]]) for s in "ab")
     return (left.join(right, "signature").where("label_a <> label_b AND set_a < set_b")
+            .where((100 + percent) * F.least("rank_a", "rank_b") >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
             .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
             .where((F.col("centre_a") != F.col("centre_b")) | (F.abs(F.col("distance_a") - F.col("distance_b")) <= far))
             .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
@@ -260,7 +285,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parallel = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(2 * parallel, total // SIGNATURES_PER_BUCKET)
-    shared = stored(shared_signatures(docs, text_col, percent, buckets), "shared-signatures")
+    shared = stored(shared_signatures(docs, text_col, lambda s: signatures(s, percent), buckets), "shared-signatures")
     shared = stored(telling(shared), "telling-signatures")
 
     chosen = sets.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id")).join(shared.select("set").distinct(), "set")
@@ -271,7 +296,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = tested.where(similar).select("a", "b")
     groups = connected_components(links)
     sizes = sets.select("set", "n_shingles").distinct()
-    more = stored(compared(open_pairs(shared, sizes, tested, groups, percent), texts), "further-pairs").where(similar).select("a", "b")
+    placed = shared.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("component", "set"))
+    unsettled = texts.join(split_signatures(placed).select("set").distinct(), "set")
+    single = stored(shared_signatures(unsettled, "text", single_shingles, buckets).select("signature", "set"), "single-shingles")
+    pairs = open_pairs(rarest(single, sizes, percent), sizes, tested, groups, percent)
+    more = stored(compared(pairs, texts), "further-pairs").where(similar).select("a", "b")
     groups = connected_components(links.union(more)) if not more.isEmpty() else groups
 
     label = F.coalesce("component", "set")

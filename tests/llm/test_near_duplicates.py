@@ -86,3 +86,16 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 200), (300, 200)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {k: 0 for k in range(61)} | {100: 100, 200: 100, 300: 100}
+
+
+def test_large_family_of_edits(spark):
+    """Edits of one text that are mostly unlike each other: few pairs are compared, no link is lost."""
+    rng = random.Random(5)
+    base, texts = [f"w{k}" for k in range(140)], {}
+    for doc_id in range(260):
+        words = list(base) if doc_id % 5 or not doc_id else texts[rng.randrange(doc_id)].split()
+        for at in rng.sample(range(100), rng.choice([1, 3, 5, 7])):
+            words[at] = f"e{rng.randrange(10**6)}"
+        texts[doc_id] = " ".join(words)
+    rows = near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected(texts)
