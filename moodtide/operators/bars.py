@@ -35,7 +35,7 @@ def bar_problem() -> F.Column:
     prices = [F.col(c) for c in ("open", "high", "low", "close")]
     any_null = F.lit(False)
     for c in BAR_VALUES:
-        any_null = any_null | F.col(c).isNull()
+        any_null = any_null | F.col(c).isNull() | F.isnan(c)
     not_positive = F.lit(False)
     for p in prices:
         not_positive = not_positive | (p <= 0)
@@ -54,6 +54,12 @@ def bar_quarantine(bars: DataFrame) -> DataFrame:
             .select(*BAR_KEY, "reason"))
 
 
+def split_load(load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The load's rows that pass all checks, and each distinct failing row with its first reason."""
+    checked = load.withColumn("reason", bar_problem())
+    return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL").distinct()
+
+
 def with_daily_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
     """Each bar with its day's ``sentiment_score`` and ``n_posts``; 0.0 and 0 without posts.
 

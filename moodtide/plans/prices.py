@@ -9,6 +9,7 @@ from moodtide.functions.times import utc_day
 from moodtide.operators import bars as B
 from moodtide.operators import posts as P
 from moodtide.operators.sentiment import score_tokens
+from moodtide.session import scratch_dir
 from moodtide.sources.tables import read_table
 
 
@@ -22,6 +23,28 @@ def validate_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bar_quarantine(price_history_upsert(spark, tables_dir))
 
 
+def publish_load(load: DataFrame, out_dir: str, earlier_dir: str | None = None) -> None:
+    """Write the published bars and the quarantine after ``load`` to ``out_dir``.
+
+    ``earlier_dir`` is the output of the load before.  It stays as it is, so a job that fails can be
+    run again.  A bad correction is quarantined and never replaces an earlier good bar.
+    """
+    good, bad = B.split_load(load)
+    earlier = None
+    if earlier_dir is not None:
+        earlier = load.sparkSession.read.parquet(f"{earlier_dir}/bars")
+        bad = load.sparkSession.read.parquet(f"{earlier_dir}/quarantine").unionByName(bad).distinct()
+    B.merge_bars(earlier, good).write.parquet(f"{out_dir}/bars")
+    bad.write.parquet(f"{out_dir}/quarantine")
+
+
+def publish_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest good bar per symbol and trading day; failing rows go to a quarantine table."""
+    out = scratch_dir(spark, "published-bars")
+    publish_load(read_table(spark, tables_dir, "price_history"), out)
+    return spark.read.parquet(f"{out}/bars")
+
+
 def open_close_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the naive 'close = open' predictor per symbol, plus an all-symbol row (symbol null)."""
     bars = price_history_upsert(spark, tables_dir).where(F.col("open").isNotNull() & F.col("close").isNotNull())

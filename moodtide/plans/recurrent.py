@@ -67,11 +67,11 @@ def unscale_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scaled_error(predictions: DataFrame, p: str = "prediction_s", y: str = "close_s",
-                 pad_columns: int = 5) -> DataFrame:
-    """Per symbol: n_test, true RMSE and the zero-padded variant over ``pad_columns`` extra columns."""
+                 pad_columns: int = 5, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Per ``keys``: n_test, true RMSE and the zero-padded variant over ``pad_columns`` extra columns."""
     d2 = (F.col(p) - F.col(y)) ** 2
     padded = (d2 + F.lit(pad_columns) * F.col(y) ** 2) / F.lit(pad_columns + 1)
-    return predictions.groupBy("symbol").agg(
+    return predictions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(d2)).alias("rmse"), F.sqrt(F.avg(padded)).alias("rmse_padded"))
 
 
@@ -90,8 +90,11 @@ def attach_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookback_series(daily: DataFrame, lookbacks=S.LOOKBACKS) -> DataFrame:
-    """Series rows per (symbol, look-back), split and scaled within each look-back window."""
-    rows = S.lookback_rows(S.series_rows(daily), lookbacks)
+    """Series rows per (symbol, look-back), split and scaled within each look-back window.
+
+    Look-backs count from the symbol's last bar, even if that one is incomplete and no series row.
+    """
+    rows = S.series_rows(S.lookback_rows(daily, lookbacks))
     split = S.chrono_split(rows, keys=GROUP)
     return S.scale_by_train(split, S.SERIES_FEATURES, SCALED_NAMES, keys=GROUP)
 
@@ -115,12 +118,13 @@ def train_forecasts(daily: DataFrame, lookbacks=S.LOOKBACKS, epochs: dict[str, i
                     seed: int = N.SEED) -> Forecasts:
     """Train a network per (symbol, look-back) and unscale its test predictions to prices.
 
-    The trained table is checkpointed into the session's checkpoint folder, so the networks are
-    trained once however many tables are read from it, and a lost executor does not retrain them.
+    The daily and the trained table are checkpointed into the session's checkpoint folder, so posts
+    are scored and networks trained once, and a lost executor does not repeat that.
     """
+    scratch_root(daily.sparkSession)
+    daily = daily.checkpoint(eager=True)
     series = lookback_series(daily, lookbacks)
     trained = N.train_series(series, GROUP, LSTM_INPUTS, "close_s", _epochs_column(epochs or EPOCHS), seed)
-    scratch_root(daily.sparkSession)
     trained = trained.checkpoint(eager=True)
     preds = trained.select(*GROUP, F.explode("test").alias("t")).select(*GROUP, "t.trade_date", "t.prediction_s")
     train_close = F.when(F.col("split") == "train", F.col("close"))
@@ -142,6 +146,13 @@ def train_lstm_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return fc.predictions.select("symbol", "trade_date", "close", "prediction")
 
 
+def lstm_scaled_test_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test error, in scaled units, of each symbol's network trained on the last three months."""
+    fc = train_forecasts(daily_sentiment_prices(spark, tables_dir), _three_months())
+    errors = scaled_error(fc.predictions).select("symbol", "rmse")
+    return fc.trained.select("symbol", "n_train", "n_test").join(errors, "symbol")
+
+
 def compare_lstm_lookbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out price RMSE of the network per symbol for look-backs of 3 months, 1 and 2 years."""
     fc = train_forecasts(daily_sentiment_prices(spark, tables_dir))
@@ -175,5 +186,4 @@ def write_forecasts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     trained.select(*GROUP, F.posexplode("losses").alias("epoch", "loss")).write.mode("overwrite").parquet(
         f"{out_dir}/losses")
     fc.predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    scaled_error(fc.predictions.withColumn("symbol", F.concat_ws("/", "symbol", "lookback"))).write.mode(
-        "overwrite").parquet(f"{out_dir}/scaled_error")
+    scaled_error(fc.predictions, keys=GROUP).write.mode("overwrite").parquet(f"{out_dir}/scaled_error")
