@@ -62,6 +62,15 @@ def kept_pages(pages: DataFrame, cap: int = POST_CAP, require_ok_status: bool =
     return cap_per_run(first_copies(usable(pages, require_ok_status)), cap)
 
 
+def kept_posts(pages: DataFrame, cap: int = POST_CAP) -> DataFrame:
+    """One row per post of each kept HTTP-200 page.
+
+    Pages are chosen by their narrow columns, and the posts of the chosen ones joined by page id.
+    """
+    chosen = kept_pages(pages.drop("data"), cap, require_ok_status=True)
+    return flatten_posts(chosen.join(pages.select("page_id", "data"), "page_id"))
+
+
 def running_totals(kept: DataFrame) -> DataFrame:
     """Cumulative ``result_count`` per symbol over (period_id, run_id, page_no), as ``running_total``.
 
@@ -89,9 +98,7 @@ def running_totals(kept: DataFrame) -> DataFrame:
 
 def collected_posts(pages: DataFrame, cap: int = POST_CAP) -> DataFrame:
     """One row per post of each kept HTTP-200 page, its time parsed as a UTC instant."""
-    kept = kept_pages(pages, cap, require_ok_status=True)
-    flat = flatten_posts(kept)
-    return flat.select("run_id", "page_no", "item_no", "symbol", "period_id", "post_id", "author_id",
+    return kept_posts(pages, cap).select("run_id", "page_no", "item_no", "symbol", "period_id", "post_id", "author_id",
                        parse_post_time("created_at").alias("created_at"), "text")
 
 

@@ -56,12 +56,13 @@ def first_per_text(posts: DataFrame, keep: list[str], keys: tuple[str, ...] = ("
     """One row per exact ``keys`` value: the row with the lowest ``order``, plus ``n_copies``.
 
     ``min(struct(order, ...))`` is combined map-side, so a text repeated across a third of the
-    archive collapses to one partial row per task before the shuffle.
+    archive collapses to one partial row per task before the shuffle.  Grouping by one struct makes
+    Spark deal the rows anew by the whole key after a join on ``symbol``, whose hot keys it can then split.
     """
     payload = [c for c in keep if c not in keys and c != order]
     first = F.min(F.struct(F.col(order), *[F.col(c) for c in payload])).alias("_first")
-    grouped = posts.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("n_copies"))
-    return grouped.select(F.col(f"_first.{order}").alias(order), *keys,
+    grouped = posts.groupBy(F.struct(*keys).alias("_key")).agg(first, F.count(F.lit(1)).alias("n_copies"))
+    return grouped.select(F.col(f"_first.{order}").alias(order), *[F.col(f"_key.{k}").alias(k) for k in keys],
                           *[F.col(f"_first.{c}").alias(c) for c in payload], "n_copies")
 
 

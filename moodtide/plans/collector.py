@@ -24,7 +24,7 @@ COLLECTED_COLUMNS = [field.split()[0] for field in COLLECTED_SCHEMA.split(", ")]
 def append_pages(pages: DataFrame, collected_dir: str) -> None:
     """Append the posts of all kept pages that ``collected_dir`` doesn't hold yet."""
     spark = pages.sparkSession
-    lines = (G.flatten_posts(G.kept_pages(pages, require_ok_status=True))
+    lines = (G.kept_posts(pages)
              .withColumnsRenamed({"text": "tweet", "fetched_at": "ingested_at"}).select(*COLLECTED_COLUMNS))
     spark.createDataFrame([], COLLECTED_SCHEMA).write.mode("append").parquet(collected_dir)
     held = spark.read.schema(COLLECTED_SCHEMA).parquet(collected_dir).select(*G.PAGE_KEY).distinct()
@@ -82,7 +82,7 @@ def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "search_pages")
     pairs = (read_table(spark, tables_dir, "tickers").select("symbol")
              .crossJoin(read_table(spark, tables_dir, "search_periods").select("period_id")))
-    posts = G.flatten_posts(G.kept_pages(pages, require_ok_status=True))
+    posts = G.kept_posts(pages)
     # Each post once per pair first, so that a hot pair's posts are counted in many tasks.
     counts = (posts.groupBy("symbol", "period_id", "post_id")
               .agg(F.count(F.lit(1)).alias("n"), F.min(parse_post_time("created_at")).alias("oldest"))

@@ -174,8 +174,13 @@ def daily_mean_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_scored_posts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """Preview: the first ``n`` scored posts by (created_at, line_id), planned as a top-k."""
-    top = score_clean_posts(spark, tables_dir).orderBy("created_at", "line_id").limit(n)
+    """Preview: the first ``n`` scored posts by (created_at, line_id); only those are cleaned and scored."""
+    def t(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name)
+
+    posts = P.first_per_text(P.valid_posts(t("raw_posts")), ["line_id", "created_at"])
+    first = posts.orderBy("created_at", "line_id").limit(n)
+    top = score_tokens(P.clean_tokens(first, t("stop_words"), t("verb_lemmas")), t("sentiment_lexicon"))
     w = Window.orderBy("created_at", "line_id")
     return top.select(F.row_number().over(w).cast("int").alias("position"),
                       "line_id", "symbol", "created_at", "polarity")
