@@ -29,7 +29,8 @@ PUNCTUATION = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").lower().translate(PUNCTUATION).split()
+    """Words without case; folding also equates accented letters, and ß with SS."""
+    return (text or "").casefold().encode("utf-8", "surrogatepass").translate(PUNCTUATION).split()
 
 
 class Items(NamedTuple):

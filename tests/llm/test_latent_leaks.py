@@ -34,6 +34,15 @@ def test_leaks_and_clean_texts(spark):
     assert kept.count() == 200 + len(ODD)
 
 
+def test_upper_case_copy_of_accented_words(spark):
+    item = "Été où élève naïve Straße señor größe çà également État déjà créé Ñandú über forêt âgé"
+    rng = random.Random(4)
+    docs = frame(spark, {1: " ".join([*prose(rng, 60), item.upper(), *prose(rng, 60)]), 2: " ".join(prose(rng, 120))})
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in latent_leaks.find_leaks(docs, benchmark).collect()] == [(1, 7, 1.0)]
+    assert [r.doc_id for r in latent_leaks.drop_leaks(docs, benchmark).collect()] == [2]
+
+
 def test_common_subsequence_equals_table():
     import numpy as np
 
