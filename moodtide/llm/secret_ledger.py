@@ -26,11 +26,19 @@ class Rule(NamedTuple):
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+# A private key reaches to its END line.  Without one it takes the header fields and base64 lines that follow,
+# also when line ends are escaped or lines quoted, and a short last line.
+BETWEEN = r"""(?:[\s"'>,#*+]|\\[nrt])*+"""
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----(?:"
+               r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,24}PRIVATE KEY-----|"
+               rf"(?:{BETWEEN}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+               rf"(?:(?:{BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)++(?:{BETWEEN}[A-Za-z0-9+/]++=*+(?=[\x20\t\r\x22']*+(?:\n|\\|\z)))?+)?+)")
+
 RULES = (
     Rule("assign", 1, ASSIGNMENT, 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", 1, r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, PRIVATE_KEY, 0, 1),
     Rule("service_token", 1, r"(?<![A-Za-z0-9_])(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[0-9A-Za-z-]{20,})", 0, 1),
 )
 
@@ -103,10 +111,13 @@ def mask_secrets(docs: DataFrame, ledger: DataFrame, text_col: str = "text", mas
     Assignments keep their name and lose their value.  Rows of clean blobs are returned as they are.
     """
     flagged = ledger.where(F.size("spans") > 0).select(F.col("blob").alias("__flagged")).distinct()
-    masked = F.regexp_replace(text_col, r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9+/_.=-]{6,}""",
+    # Keys go first: the other rules would take pieces out of them.
+    masked = F.regexp_replace(text_col, PRIVATE_KEY, F.lit(mask))
+    masked = F.regexp_replace(masked, r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9+/_.=-]{6,}""",
                               F.lit("$1" + mask))
     for rule in RULES[1:]:
-        masked = F.regexp_replace(masked, rule.pattern, F.lit(mask))
+        if rule.kind != "private_key":
+            masked = F.regexp_replace(masked, rule.pattern, F.lit(mask))
     joined = docs.withColumn("__blob", blob_id(text_col)).join(flagged, F.col("__blob") == F.col("__flagged"), "left")
     text = F.when(F.col("__flagged").isNotNull(), masked).otherwise(F.col(text_col))
     return joined.withColumn(text_col, text).select(*docs.columns)
