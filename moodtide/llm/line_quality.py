@@ -40,64 +40,72 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
-def line_words(text: str) -> tuple[int, dict[int, int]]:
-    """Count of lines equal to an earlier one, and words by hash of the normalised line."""
-    seen, repeats, words = set(), 0, {}
-    for line in text.split("\n"):
-        tokens = line.encode("utf-8", "surrogatepass").lower().split()
-        if tokens:
-            repeats += line in seen
-            seen.add(line)
-            key = xxhash.xxh3_64_intdigest(DIGIT.sub("0", b" ".join(tokens).decode("utf-8", "surrogatepass"))) - 2**63
-            words[key] = words.get(key, 0) + len(tokens)
-    return repeats, words
-
-
-def measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Measures of each row, a hash of its text, and its lines as parallel arrays of hash and words."""
-    schema = (f"id long, host string, text_key long, {', '.join(f'{m} long' for m in MEASURES)}, "
-              "lines array<struct<line:bigint,words:int>>")
-    line = pa.struct([("line", pa.int64()), ("words", pa.int32())])
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def line_key(line: str) -> int | None:
+    """Hash of the normalised line; none for a blank one."""
+    tokens = line.encode("utf-8", "surrogatepass").lower().split()
+    return xxhash.xxh3_64_intdigest(DIGIT.sub("0", b" ".join(tokens).decode("utf-8", "surrogatepass"))) - 2**63 if tokens else None
+
+
+def repeated_lines(text: str) -> int:
+    """Count of lines, blank ones aside, that equal an earlier one."""
+    lines = [line for line in text.split("\n") if line.strip(SPACES)]
+    return len(lines) - len(set(lines))
+
+
+def without_lines(text: str, common: set[int]) -> str:
+    return "\n".join(line for line in text.split("\n") if line_key(line) not in common) if common else text
+
+
+def common_lines(texts: DataFrame, max_documents: int) -> DataFrame:
+    """(host, text_key, common): of each text that has any, the lines found in too many texts of its host."""
+
+    def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[list] = [[] for _ in range(len(MEASURES) + 2)]
-            for value in batch.column(2):
-                text = value.as_py() or ""
-                data = text.encode()
-                words = data.split()
-                repeats, lines = line_words(text)
-                row = (xxhash.xxh3_64_intdigest(data) - 2**63, len(words), len(text) - sum(map(text.count, SPACES)),
-                       sum(map(text.count, SYMBOLS)), repeats, repeated_words(words),
-                       [{"line": k, "words": n} for k, n in lines.items()])
-                for column, item in zip(rows, row):
-                    column.append(item)
-            longs = [pa.array(column, pa.int64()) for column in rows[:-1]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *longs, pa.array(rows[-1], pa.list_(line))],
-                                             ["id", "host", "text_key", *MEASURES, "lines"])
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
-                       F.col(text_col).alias("text")).mapInArrow(measure, schema)
+            keys = [list({line_key(line) for line in (text.as_py() or "").split("\n")} - {None}) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["host", "text_key", "lines"])
+
+    # Read twice below; one pass over the texts is enough.
+    listed = stored(texts.select("host", "text_key", "text").mapInArrow(list_lines, "host string, text_key long, lines array<long>"), "text-lines")
+    lines = listed.select("host", "text_key", F.explode("lines").alias("line")).distinct()
+    common = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+              .where(F.col("documents") > max_documents).select("host", "line"))
+    return lines.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_list("line").alias("common"))
+
+
+def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measures of each text, its words in common lines, and the text without those lines."""
+    for batch in batches:
+        rows: list[list] = [[] for _ in range(len(MEASURES) + 1)]
+        cleaned = []
+        for value, common in zip(batch.column(1), batch.column(2)):
+            text = value.as_py() or ""
+            words = text.encode().split()
+            clean = without_lines(text, set(common.as_py() or ()))
+            row = (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated_lines(text),
+                   repeated_words(words), len(words) - len(clean.encode().split()) if clean != text else 0)
+            for column, item in zip(rows, row):
+                column.append(item)
+            cleaned.append(clean if value.is_valid else None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(column, pa.int64()) for column in rows], pa.array(cleaned, pa.string())],
+                                         ["id", *MEASURES, "removed_words", "clean_text"])
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                   max_documents: int = 100, min_kept_share: float = 0.3, min_words: int = 50,
                   max_repeat_percent: int = 50) -> DataFrame:
-    """One row per input row: its measures, ``removed_words`` (in boilerplate lines) and verdicts.
+    """One row per input row: its measures, ``removed_words`` (in boilerplate lines), verdicts and ``clean_text``.
 
-    ``base_failed`` marks texts that are short or repeat themselves.  ``kept`` is false for those and
-    for depleted texts, of which less than ``min_kept_share`` of the words remain.  Copies of one text
-    count once for its lines, so that a popular text isn't taken for boilerplate.  Null texts count
-    as empty, null hosts as one host of their own.
+    ``clean_text`` is the text without its boilerplate lines.  ``base_failed`` marks texts that are
+    short or repeat themselves.  ``kept`` is false for those and for depleted texts, of which less
+    than ``min_kept_share`` of the words remain.  Copies of one text count once for its lines, so
+    that a popular text isn't taken for boilerplate.  Null texts count as empty, null hosts as one
+    host of their own.
     """
-    # Read twice below; one pass over the texts is enough.
-    rows = stored(measured(docs, id_col, text_col, host_col), "line-measures")
-    lines = rows.select("host", "text_key", F.explode("lines").alias("l")).select("host", "text_key", "l.*").distinct()
-    common = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") > max_documents).select("host", "line"))
-    removed = lines.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.sum("words").alias("removed_words"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
+                        F.col(text_col).alias("text"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     depleted = F.col("n_words") - F.col("removed_words") < min_kept_share * F.col("n_words")
-    return (rows.drop("lines").join(removed, ["host", "text_key"], "left").na.fill(0, ["removed_words"])
+    schema = f"id long, {', '.join(f'{m} long' for m in MEASURES)}, removed_words long, clean_text string"
+    return (texts.join(common_lines(texts, max_documents), ["host", "text_key"], "left").select("id", "text", "common").mapInArrow(measure, schema)
             .select(F.col("id").alias(id_col), *MEASURES, "removed_words", base_failed.alias("base_failed"),
-                    (~base_failed & ~depleted).alias("kept")))
+                    (~base_failed & ~depleted).alias("kept"), "clean_text"))

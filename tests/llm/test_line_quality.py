@@ -35,6 +35,8 @@ def test_common_lines_deplete_documents_but_copies_do_not(spark):
     rows = line_quality.score_quality(frame(spark, {**shared, **copies, **own, **long_enough}), max_documents=10).collect()
     assert {r.doc_id for r in rows if not r.kept} == set(shared)
     assert {r.removed_words for r in rows if r.doc_id in long_enough} == {200}
+    texts = {**shared, **copies, **own, **long_enough}
+    assert {r.doc_id: r.clean_text for r in rows} == {k: t.removeprefix(notice + "\n") for k, t in texts.items()}
 
 
 def test_odd_rows_and_empty_table(spark):
