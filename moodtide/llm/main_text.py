@@ -2,8 +2,8 @@
 
 Every DOM node gets a density: its characters per tag, lowered by the share of them inside links.
 The subtree with the largest sum of child densities holds the article.  The least density on the
-way from there up to the body is the threshold that sibling parts must reach to belong to it.  Parts
-that their tag, role, class or id declares as menus, adverts, forms and the like never count.
+way from there up to the body is the threshold that other parts of the page must reach to belong to it.
+Headings and short blocks between or directly before such parts belong to it too.  Parts that their tag, role, class or id declares as menus, adverts, forms and the like never count.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 from math import log
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ NOISE_MARKS = frozenset("ad ads advert adverts advertisement advertising banner
                         "consent disqus footer menu nav navbar navigation newsletter notice popup promo promoted related reply replies "
                         "share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # A start tag of the first kind ends an open element of the second, without an end tag.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div body".split())
@@ -106,13 +108,64 @@ def weigh(root: Node, nodes: list[Node]) -> None:
                 up = node.parent
                 up.chars, up.tags = up.chars + node.chars, up.tags + node.tags + 1
                 up.link_chars, up.link_tags = up.link_chars + node.link_chars, up.link_tags + node.link_tags
-    share = root.link_chars / root.chars if root.chars else 0.0
     for node in nodes:
-        if node.chars:
-            c, links = node.chars, node.link_chars
-            base = log(c * links / max(1, c - links) + share * c + 2.718281828)
-            ratio = c * max(1, node.tags) / (max(1, links) * max(1, node.link_tags))
-            node.density = c / max(1, node.tags) * max(0.0, log(ratio) / base if base > 0 else log(ratio))
+        node.density = density(node, root)
+
+
+def density(node: Node, root: Node) -> float:
+    if not node.chars:
+        return 0.0
+    c, links = node.chars, node.link_chars
+    base = log(c * links / max(1, c - links) + root.link_chars / root.chars * c + 2.718281828)
+    ratio = c * max(1, node.tags) / (max(1, links) * max(1, node.link_tags))
+    return c / max(1, node.tags) * max(0.0, log(ratio) / base if base > 0 else log(ratio))
+
+
+def page_parts(root: Node, path: list[Node], least: float) -> Iterator[tuple[Node, bool]]:
+    """The page cut into parts in page order, each with whether it is dense enough; the first of ``path`` is."""
+    above, stack = set(path[1:]), [root]
+    apart = lambda c: isinstance(c, Node) and (c in above or c is path[0] or c.tag not in INLINE and c.tag not in VOID)
+    while stack:
+        node = stack.pop()
+        if node.noise or not node.chars:
+            continue
+        if node is path[0] or node not in above and node.density >= least:
+            yield node, True
+        elif node in above or any(map(apart, node.children)):
+            parts = []
+            for own, run in groupby(node.children, apart):
+                if own:
+                    parts.extend(run)
+                    continue
+                text = Node("p", None, False)  # text that stands directly in the node
+                text.children = list(run)
+                for child in text.children:
+                    if isinstance(child, str):
+                        text.chars += len("".join(child.split()))
+                    elif not child.noise:
+                        text.chars, text.tags = text.chars + child.chars, text.tags + child.tags + 1
+                        text.link_chars, text.link_tags = text.link_chars + child.link_chars, text.link_tags + child.link_tags
+                text.density = density(text, root)
+                parts.append(text)
+            stack.extend(reversed(parts))
+        else:
+            yield node, False
+
+
+def article_parts(root: Node, path: list[Node]) -> list[Node]:
+    """Parts of an undeclared article: the dense ones, and short ones between or directly before them."""
+    kept: list[Node] = []
+    short: list[Node] = []
+    for node, dense in page_parts(root, path, min((n.density for n in path[:-1]), default=0.0)):
+        if dense:
+            if not kept and short:  # from the last of the highest headings, else the nearest block
+                rank = [HEADINGS.index(n.tag) if n.tag in HEADINGS else len(HEADINGS) for n in short]
+                short = short[len(rank) - 1 - rank[::-1].index(min(rank)):]
+            kept += [*short, node]
+            short = []
+        elif 2 * node.link_chars <= node.chars:
+            short.append(node)
+    return kept
 
 
 def blocks(node: Node) -> Iterator[str]:
@@ -138,15 +191,8 @@ def main_text(html: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     declared = [n for n in path if n.tag in ARTICLE_TAGS]
-    top = declared[-1] if declared else best
-    if not declared and best.parent:
-        # Undeclared articles: siblings at least as dense as the thinnest node on the way up belong to it.
-        least = min(n.density for n in path[:-1])
-        for other in best.parent.children:
-            if isinstance(other, Node) and other is not best and other.density < least:
-                other.noise = True
-        top = best.parent
-    text = "".join(blocks(top))
+    parts = declared[-1:] or article_parts(root, path)
+    text = "\0".join("".join(blocks(part)) for part in parts)
     return " ".join(block for part in text.split("\0") if (block := " ".join(part.split())))
 
 

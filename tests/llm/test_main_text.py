@@ -24,6 +24,15 @@ def test_undeclared_article_is_the_densest_part():
     assert STORY in text and MORE in text and "Link number" not in text and "end" not in text.split()
 
 
+def test_undeclared_article_keeps_its_title_and_other_sections():
+    assert main_text(f"<div><h1>Title</h1><div><p>{STORY}</p><p>{MORE}</p></div></div>") == f"Title {STORY} {MORE}"
+    links = "".join(f'<li><a href="/{k}">Link number {k}</a></li>' for k in range(9))
+    page = f"""<body><div>My site</div><ul>{links}</ul><div><div><h1>Title</h1><div>By A. Writer</div></div>
+      <div><div><p>{STORY}</p><p>{MORE}</p><p>{STORY}</p></div></div><h2>Later</h2>
+      <div><div><div><p>{MORE}</p><p>{STORY}</p></div></div></div></div><div>All rights kept</div>"""
+    assert main_text(page) == f"Title By A. Writer {STORY} {MORE} {STORY} Later {MORE} {STORY}"
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "a"), (2, "", "b"), (3, "no tags at all", "c"), (4, "<p>un<b>closed", "d"), (5, "<" * 5000, "e"),
              (6, "<div>" * 3000 + "deep", "f"), (6, "<div>" * 3000 + "deep", "f"), (7, "<!-- never ends", "g"), (8, '<a href="x' * 500, "h")]
