@@ -24,7 +24,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGIT_GROUPS = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# What follows the check digits: groups of four up to the country's length, so that no later word is taken in.
+IBAN_REST = {country: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") + "(?![A-Za-z0-9])")
+             for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 # Score of a confirmed span without context, and words near a span that raise it.
@@ -52,7 +61,7 @@ def luhn_valid(digits: str) -> bool:
 def mod97_valid(iban: str) -> bool:
     """ISO 13616: country and check digits go last, letters count from 10, the rest by 97 is 1."""
     compact = iban.replace(" ", "")
-    return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
 def only_digits(span: str) -> str:
@@ -88,9 +97,10 @@ def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def checked_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    for m in IBAN.finditer(text):
-        if mod97_valid(m[0]):
-            yield "iban", m.start(), m.end()
+    for m in IBAN_START.finditer(text):
+        rest = IBAN_REST[m[1]].match(text, m.end()) if m[1] in IBAN_REST else None
+        if rest and mod97_valid(m[0] + rest[0]):
+            yield "iban", m.start(), rest.end()
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end()
 

@@ -50,6 +50,14 @@ def test_checksums_and_context_decide_on_riskier_kinds():
     assert kinds("part no 123-45-6789.") == []
 
 
+def test_iban_ends_at_its_country_length():
+    # Published sample numbers, no real accounts.
+    for iban in ("ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "PL61 1090 1014 0000 0712 1981 2874",
+                 "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "GB29NWBK60161331926819", "FR14 2004 1010 0505 0001 3M02 606"):
+        for after in ("", " BIC ABCD", " SWIFT", " A", ", NOW"):
+            assert list(personal_data.checked_spans(f"DE12 {iban}{after}")) == [("iban", 5, 5 + len(iban))], (iban, after)
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = frame(spark, [*ODD, (9, "a@b.co")])
     rows = personal_data.find_personal_data(docs).collect()
