@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import language_id, latent_leaks, line_quality, main_text, mixing_lm, near_duplicates, packing, personal_data, secret_ledger, token_files
+from moodtide.llm import (fill_in_middle, language_id, latent_leaks, line_quality, main_text, mixing_lm, near_duplicates, packing,
+                          periodic_runs, personal_data, secret_ledger, shared_lines, token_files)
 from moodtide.session import scratch_dir
 from moodtide.sources.tables import read_table
 
@@ -95,3 +96,30 @@ def mixing_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document, learnt from six sevenths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (id_remainder(7) == 2).alias("held_out"))
     return mixing_lm.score_texts(docs, "held_out")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all runs and of what stays."""
+    found = periodic_runs.find_periodic_runs(docs)
+    # Greatest length first, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.array_join(listed, "").alias("listed"), "collapsed_text")
+    length, period = F.col("longest.length"), -F.col("longest.short")
+    return found.select("doc_id", "n_runs", (-F.col("longest.back")).alias("start"), length.alias("length"), period.alias("period"),
+                        F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
+                        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def shared_line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them other documents keep, and a digest of the remaining text."""
+    found = shared_lines.drop_shared_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
