@@ -42,7 +42,8 @@ def repeated_positions(lines: DataFrame, min_documents: int) -> DataFrame:
     """(id, text_key, dropped): sorted positions of the lines that each text loses."""
     shared = (lines.groupBy("key").agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
               .where(F.col("documents") >= min_documents).select("key", "keeper"))
-    lost = lines.join(shared, "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    # As a table of its own it has a known size: Spark sends it to all tasks if it is small, or splits its hot keys.
+    lost = lines.join(stored(shared, "shared-lines"), "key").where(~F.col("id").eqNullSafe(F.col("keeper")))
     return lost.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("position")).alias("dropped"))
 
 
