@@ -57,20 +57,38 @@ def has_letter(text: str) -> bool:
 
 
 def labelled_shares(docs: DataFrame, text_col: str, label_col: str, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket shares and labels of at most ``sample_rows`` labelled rows, chosen by their text's hash."""
-    known = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
-    chosen = known.orderBy(F.xxhash64("text", "label"), "label").limit(sample_rows)
+    """Bucket shares (16-bit) and labels of at most ``sample_rows`` distinct labelled texts, those of the lowest hashes.
+
+    The hashes alone give the limit below which texts are chosen.  The texts are then turned into shares
+    where they are read, and only one copy of each text's shares is sent on.
+    """
+    known = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
+    limit = known.select("key").distinct().orderBy("key").limit(sample_rows).agg(F.max("key")).first()[0]
+    if limit is None:
+        return np.zeros((0, BUCKETS), np.float16), np.array([], dtype=object)
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # (key, label) of chosen texts: at most sample_rows texts
         for batch in batches:
-            texts = [t if has_letter(t) else "" for t in batch.column(0).to_pylist()]
-            counted = [bucket_counts(t) for t in texts]
-            rows = [(c / max(1, c.sum())).astype(np.float16).tobytes() for c in counted]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["shares", "label"])
-
-    rows = chosen.mapInArrow(shares, "shares binary, label string").collect()
-    table = np.stack([np.frombuffer(r["shares"], np.float16) for r in rows]).astype(np.float32) if rows else np.zeros((0, BUCKETS), np.float32)
-    return table, np.array([r["label"] for r in rows], dtype=object)
+            rows = []
+            for key, text, label in zip(*(column.to_pylist() for column in batch.columns)):
+                if (key, label) not in seen:
+                    seen.add((key, label))
+                    counts = bucket_counts(text if has_letter(text) else "")
+                    rows.append({"key": key, "label": label, "shares": (counts / max(1, counts.sum())).astype(np.float16).tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.int64()), ("label", pa.string()), ("shares", pa.binary())]))
+
+    counted = known.where(F.col("key") <= limit).mapInArrow(shares, "key long, label string, shares binary")
+    chosen = counted.groupBy("key").agg(F.min("label").alias("label"), F.first("shares").alias("shares"))
+    table, keys, labels = np.zeros((sample_rows, BUCKETS), np.float16), [], []
+    for row in chosen.toLocalIterator():
+        table[len(keys)] = np.frombuffer(row["shares"], np.float16)
+        keys.append(row["key"])
+        labels.append(row["label"])
+    order = np.argsort(np.array(keys))  # the same whatever order the rows came in
+    for column in np.array_split(np.arange(BUCKETS), 16):  # in parts, to hold the table only once
+        table[:len(order), column] = table[order[:, None], column]
+    return table[:len(order)], np.array(labels, dtype=object)[order]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -81,8 +99,10 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = 4000,
           width: int = 16, epochs: int = 12, rate: float = 0.5, false_rejects: float = 0.001,
           seed: int = 7) -> LanguageModel:
-    """Fit on at most ``sample_rows`` rows with text and label; a tenth of them calibrates.
+    """Fit on at most ``sample_rows`` distinct texts with a label; a tenth of them calibrates.
 
+    Copies of a text count once, so that a popular one doesn't crowd out the others.  A text with several
+    labels has the least of them.
     ``false_rejects`` is the share of rightly recognised texts that rejection may cost.  Without
     any labelled row the model knows no language and predicts ``und`` for all.
     """
@@ -102,7 +122,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", samp
         step = rate * (1 - epoch / epochs)
         for at in range(0, len(fit), 16):
             rows = fit[at:at + 16] if epoch % 2 else fit[::-1][at:at + 16]
-            x = shares[rows] * scale
+            x = shares[rows].astype(np.float32) * scale
             hidden = x @ embed
             error = softmax(hidden @ out + bias)
             error[np.arange(len(rows)), target[rows]] -= 1
@@ -112,7 +132,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", samp
             bias -= step * error.sum(axis=0)
             embed -= step * x.T @ back
     weights = embed @ out * scale
-    logits = shares[held] @ weights + bias
+    logits = shares[held].astype(np.float32) @ weights + bias
     loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(held)), target[held]] + 1e-12).mean()
     temperature = min((2.0 ** k for k in np.arange(-3, 4.25, 0.25)), key=loss)
     scores = softmax(logits / temperature)

@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = id_remainder(3) == 1
     model = language_id.train(docs.where(~held_out))
-    return language_id.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return language_id.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

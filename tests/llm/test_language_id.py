@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from moodtide.llm import language_id
 from tests.llm.odd_rows import ODD, frame
 
@@ -43,3 +45,16 @@ def test_long_texts_are_hashed_whole(monkeypatch):
     whole = language_id.bucket_counts(text)
     monkeypatch.setattr(language_id, "BLOCK", 64)
     assert (language_id.bucket_counts(text) == whole).all()
+
+
+def test_copies_of_one_text_do_not_crowd_out_the_others(spark):
+    rng = random.Random(9)
+    texts = {1000 * k + j: (sample(rng, lang, 30), lang) for k, lang in enumerate(SYLLABLES) for j in range(60)}
+    rows = spark.createDataFrame([(k, t, lang) for k, (t, lang) in texts.items()], "doc_id long, text string, lang string")
+    first = rows.orderBy(F.xxhash64("text")).first()  # the text that is chosen before all others
+    copies = spark.range(5000).select((F.col("id") + 10_000).alias("doc_id"), F.lit(first.text).alias("text"), F.lit(first.lang).alias("lang"))
+    plain, crowded = (language_id.train(docs, sample_rows=120) for docs in (rows, rows.union(copies)))
+    assert crowded.languages == ("xx", "yy", "zz")
+    assert (plain.weights == crowded.weights).all()
+    found = {r.doc_id: r.lang_pred for r in language_id.predict(rows, crowded).collect()}
+    assert sum(found[k] == lang for k, (_, lang) in texts.items()) > 0.97 * len(texts)
