@@ -9,8 +9,8 @@ boilerplate lines is rejected.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Set
 
 import pyarrow as pa
 import xxhash
@@ -52,27 +52,30 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def without_lines(text: str, common: set[int]) -> str:
+def without_lines(text: str, common: Set[int]) -> str:
     return "\n".join(line for line in text.split("\n") if line_key(line) not in common) if common else text
 
 
-def common_lines(texts: DataFrame, max_documents: int) -> DataFrame:
-    """(host, text_key, common): of each text that has any, the lines found in too many texts of its host."""
+def listed_lines(texts: DataFrame) -> DataFrame:
+    """(host, text_key, line): each distinct line of each distinct text of a host."""
 
     def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [list({line_key(line) for line in (text.as_py() or "").split("\n")} - {None}) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["host", "text_key", "lines"])
 
-    # Read twice below; one pass over the texts is enough.
+    # Read again for texts with common lines; one pass over the texts is enough.
     listed = stored(texts.select("host", "text_key", "text").mapInArrow(list_lines, "host string, text_key long, lines array<long>"), "text-lines")
-    lines = listed.select("host", "text_key", F.explode("lines").alias("line")).distinct()
-    common = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") > max_documents).select("host", "line"))
-    return lines.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_list("line").alias("common"))
+    return listed.select("host", "text_key", F.explode("lines").alias("line")).distinct()
 
 
-def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def common_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    """(host, line) of the lines found in too many texts of their host."""
+    found = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > max_documents)
+    return stored(found.select("host", "line"), "common-lines")
+
+
+def measure(batches: Iterator[pa.RecordBatch], common_of: Callable[[pa.Scalar], Set[int]]) -> Iterator[pa.RecordBatch]:
     """Measures of each text, its words in common lines, and the text without those lines."""
     for batch in batches:
         rows: list[list] = [[] for _ in range(len(MEASURES) + 1)]
@@ -80,7 +83,7 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value, common in zip(batch.column(1), batch.column(2)):
             text = value.as_py() or ""
             words = text.encode().split()
-            clean = without_lines(text, set(common.as_py() or ()))
+            clean = without_lines(text, common_of(common))
             row = (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated_lines(text),
                    repeated_words(words), len(words) - len(clean.encode().split()) if clean != text else 0)
             for column, item in zip(rows, row):
@@ -90,22 +93,39 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", *MEASURES, "removed_words", "clean_text"])
 
 
+def measured_texts(texts: DataFrame, max_documents: int, max_sent_lines: int) -> DataFrame:
+    """Measures of all texts; their hosts' common lines are sent to every task, or joined to the texts if there are too many."""
+    lines = listed_lines(texts)
+    common = common_lines(lines, max_documents)
+    schema = f"id long, {', '.join(f'{m} long' for m in MEASURES)}, removed_words long, clean_text string"
+    if common.count() > max_sent_lines:
+        by_text = lines.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_list("line").alias("common"))
+        joined = texts.join(by_text, ["host", "text_key"], "left").select("id", "text", "common")
+        return joined.mapInArrow(lambda batches: measure(batches, lambda keys: set(keys.as_py() or ())), schema)
+    by_host = defaultdict(set)
+    for row in common.toLocalIterator():
+        by_host[row["host"]].add(row["line"])
+    sent = texts.sparkSession.sparkContext.broadcast(dict(by_host))
+    return texts.select("id", "text", "host").mapInArrow(
+        lambda batches: measure(batches, lambda host: sent.value.get(host.as_py(), frozenset())), schema)
+
+
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                   max_documents: int = 100, min_kept_share: float = 0.3, min_words: int = 50,
-                  max_repeat_percent: int = 50) -> DataFrame:
+                  max_repeat_percent: int = 50, max_sent_lines: int = 500_000) -> DataFrame:
     """One row per input row: its measures, ``removed_words`` (in boilerplate lines), verdicts and ``clean_text``.
 
     ``clean_text`` is the text without its boilerplate lines.  ``base_failed`` marks texts that are
     short or repeat themselves.  ``kept`` is false for those and for depleted texts, of which less
     than ``min_kept_share`` of the words remain.  Copies of one text count once for its lines, so
     that a popular text isn't taken for boilerplate.  Null texts count as empty, null hosts as one
-    host of their own.
+    host of their own.  Up to ``max_sent_lines`` common lines are held by every task, more are joined to
+    the texts; the result is the same.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                         F.col(text_col).alias("text"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     depleted = F.col("n_words") - F.col("removed_words") < min_kept_share * F.col("n_words")
-    schema = f"id long, {', '.join(f'{m} long' for m in MEASURES)}, removed_words long, clean_text string"
-    return (texts.join(common_lines(texts, max_documents), ["host", "text_key"], "left").select("id", "text", "common").mapInArrow(measure, schema)
+    return (measured_texts(texts, max_documents, max_sent_lines)
             .select(F.col("id").alias(id_col), *MEASURES, "removed_words", base_failed.alias("base_failed"),
                     (~base_failed & ~depleted).alias("kept"), "clean_text"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from moodtide.llm import line_quality
 from tests.llm.odd_rows import ODD, frame
 
@@ -26,13 +28,15 @@ def body(k: int) -> str:
     return " ".join(f"w{k}x{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(60))
 
 
-def test_common_lines_deplete_documents_but_copies_do_not(spark):
+@pytest.mark.parametrize("max_sent_lines", [0, 1000])
+def test_common_lines_deplete_documents_but_copies_do_not(spark, max_sent_lines):
     notice = " ".join("notice" + chr(97 + k % 26) + chr(97 + k // 26) for k in range(200))
     shared = {k: notice + f"\nonly {body(k)[:12]}" for k in range(12)}
     copies = {k: body(1000) for k in range(100, 130)}
     own = {k: body(k) for k in range(200, 205)}
     long_enough = {300: notice + "\n" + "\n".join(body(k) for k in range(3000, 3010))}
-    rows = line_quality.score_quality(frame(spark, {**shared, **copies, **own, **long_enough}), max_documents=10).collect()
+    rows = line_quality.score_quality(frame(spark, {**shared, **copies, **own, **long_enough}), max_documents=10,
+                                      max_sent_lines=max_sent_lines).collect()
     assert {r.doc_id for r in rows if not r.kept} == set(shared)
     assert {r.removed_words for r in rows if r.doc_id in long_enough} == {200}
     texts = {**shared, **copies, **own, **long_enough}
