@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.word_tokens import ship_vocabulary
+from moodtide.llm.word_tokens import in_parts, ship_vocabulary
 
 SENTENCE_MARKS = frozenset(".!?…")
 CUT_IN_DOCUMENT = 2   # tokens of padding that a cut at a sentence end is worth
@@ -128,7 +129,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         marks[[i for token, i in words.tokenizer.get_vocab().items()
                if (text := token.removesuffix("</w>")) and SENTENCE_MARKS.issuperset(text)]] = True
         stream = Stream(size, TaskContext.get().partitionId() << 33)
-        for batch in batches:
+        for batch in chain.from_iterable(in_parts(batch, 1) for batch in batches):
             tokens, ends = words.encode(batch.column(1))
             stream.add(batch.column(0).to_pylist(), tokens, ends)
             points = cut_points(stream.starts + stream.lengths, np.flatnonzero(marks[stream.tokens]) + 1, size)

@@ -7,6 +7,7 @@ words in order.  Texts where a space stands between other white space are tokeni
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from typing import NamedTuple
@@ -21,9 +22,19 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 600_000
 KEPT_WORDS = 200_000
 MIXED_SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\pZ] [\s\v\x{1c}-\x{1f}\x{85}\pZ]"
+PART_BYTES = 4 << 20
 END = 0  # number of the pseudo-word that ends each text
 
 
+def in_parts(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``PART_BYTES`` of text: encoding takes some twenty times a text's size."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 class Vocabulary(NamedTuple):
     """A tokenizer file that Spark ships to the executors."""
 

@@ -6,9 +6,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from moodtide.llm import packing
+from moodtide.llm import packing, word_tokens
 from tests.llm.odd_rows import ODD, frame
 
 
@@ -68,3 +69,12 @@ def test_odd_rows_and_empty_table(spark):
     assert {r.doc_id: r.doc_tokens for r in rows if r.doc_id in (1, 2, 3)} == {1: 1, 2: 1, 3: 1}
     assert sum(r.length for r in rows if r.doc_id == 5) == 40_001
     assert packing.pack_documents(docs.limit(0)).collect() == []
+
+
+def test_batches_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(word_tokens, "PART_BYTES", 100)
+    texts = ["x" * n for n in (0, 30, 80, 500, 0, 10, 95)] + [None, "y"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    parts = [part.column(0).to_pylist() for part in word_tokens.in_parts(batch, 0)]
+    assert sum(parts, []) == texts and len(parts) > 3
+    assert list(word_tokens.in_parts(batch.slice(0, 0), 0)) == []
