@@ -54,3 +54,17 @@ dsp AS (
 )"""
 
 DAILY_SENTIMENT_PRICES = f"WITH {DAILY_SENTIMENT_PRICES_CTE}\nSELECT * FROM dsp"
+
+# What the rows written from December 2023 on change in the daily table made from the earlier ones.
+REFRESH_DAILY_SENTIMENT_PRICES = f"""WITH stored AS (
+  WITH raw_posts AS (SELECT * FROM raw_posts WHERE ingested_at < TIMESTAMP '2023-12-01'),
+       price_history AS (SELECT * FROM price_history WHERE loaded_at < TIMESTAMP '2023-12-01'),
+  {DAILY_SENTIMENT_PRICES_CTE}
+  SELECT *, TRUE AS stored FROM dsp),
+{DAILY_SENTIMENT_PRICES_CTE}
+SELECT a.symbol, a.trade_date, CASE WHEN b.stored IS NULL THEN 'new' ELSE 'changed' END AS change,
+       a.open, a.high, a.low, a.close, a.volume, a.sentiment_score, a.n_posts
+FROM dsp a LEFT JOIN stored b ON a.symbol = b.symbol AND a.trade_date = b.trade_date
+WHERE b.stored IS NULL OR (a.open, a.high, a.low, a.close, a.volume, a.n_posts)
+      IS DISTINCT FROM (b.open, b.high, b.low, b.close, b.volume, b.n_posts)
+   OR abs(a.sentiment_score - b.sentiment_score) > 1e-9"""

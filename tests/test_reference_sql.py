@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from moodtide.plans import (feed, feed_sql, files, files_sql, models, models_sql, pages, pages_sql, posts,
+from moodtide.plans import (daily_table, feed, feed_sql, files, files_sql, models, models_sql, pages, pages_sql, posts,
                             posts_sql, prices, prices_sql, recurrent, recurrent_sql)
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
@@ -45,6 +45,7 @@ PAIRS = {
     "price_history_upsert": (prices.price_history_upsert, prices_sql.PRICE_HISTORY_UPSERT),
     "validate_price_bars": (prices.validate_price_bars, prices_sql.VALIDATE_PRICE_BARS),
     "open_close_rmse": (prices.open_close_rmse, prices_sql.OPEN_CLOSE_RMSE),
+    "refresh_daily_sentiment_prices": (daily_table.refresh_daily_sentiment_prices, prices_sql.REFRESH_DAILY_SENTIMENT_PRICES),
     "daily_sentiment_prices": (prices.daily_sentiment_prices, prices_sql.DAILY_SENTIMENT_PRICES),
     "lead_close_labels": (models.lead_close_labels, models_sql.LEAD_CLOSE_LABELS),
     "shift_close_target": (models.shift_close_target, models_sql.SHIFT_CLOSE_TARGET),
