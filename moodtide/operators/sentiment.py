@@ -54,12 +54,18 @@ def assessments(tokens: Column, entries: Column) -> Column:
 
 def score_expression(tokens: Column, entries: Column) -> Column:
     """struct(polarity, subjectivity): the mean over assessments, 0.0 when there are none."""
-    kept = F.filter(assessments(tokens, entries), lambda a: a["assessed"])
-    n = F.size(kept)
-    pol = F.aggregate(kept, F.lit(0.0), lambda acc, a: acc + a["polarity"])
-    subj = F.aggregate(kept, F.lit(0.0), lambda acc, a: acc + a["subjectivity"])
-    return F.struct(F.when(n > 0, pol / n).otherwise(F.lit(0.0)).alias("polarity"),
-                    F.when(n > 0, subj / n).otherwise(F.lit(0.0)).alias("subjectivity"))
+    none = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("polarity"), F.lit(0.0).alias("subjectivity"))
+
+    def add(total: Column, a: Column) -> Column:
+        added = F.struct((total["n"] + 1).alias("n"), (total["polarity"] + a["polarity"]).alias("polarity"),
+                         (total["subjectivity"] + a["subjectivity"]).alias("subjectivity"))
+        return F.when(a["assessed"], added).otherwise(total)
+
+    def mean(total: Column) -> Column:
+        n = F.greatest(total["n"], F.lit(1))
+        return F.struct((total["polarity"] / n).alias("polarity"), (total["subjectivity"] / n).alias("subjectivity"))
+
+    return F.aggregate(assessments(tokens, entries), none, add, mean)
 
 
 def score_tokens(df: DataFrame, lexicon: DataFrame, tokens_col: str = "tokens", row_key: str = "line_id",
