@@ -113,14 +113,19 @@ def solve(stats: DataFrame, features: Sequence[str], label: str) -> DataFrame:
         F.col("_sol.rank").alias("rank")).drop("_sol")
 
 
+def fitted_value(features: Sequence[str]) -> Column:
+    """``intercept + sum(coef * x)`` of a row that holds its group's coefficients."""
+    value = F.col("intercept")
+    for f in features:
+        value = value + F.col(f"coef_{f}") * F.col(f).cast("double")
+    return value
+
+
 def predict(df: DataFrame, model: DataFrame, by: Sequence[str], features: Sequence[str],
             name: str = "prediction") -> DataFrame:
     """Join each row to its group's coefficients and add ``intercept + sum(coef * x)``."""
     coefs = model.select(*by, "intercept", *[f"coef_{f}" for f in features])
-    pred = F.col("intercept")
-    for f in features:
-        pred = pred + F.col(f"coef_{f}") * F.col(f).cast("double")
-    return df.join(coefs, list(by), "inner").withColumn(name, pred)
+    return df.join(coefs, list(by), "inner").withColumn(name, fitted_value(features))
 
 
 def rmse(df: DataFrame, by: Sequence[str], label: str = "close", prediction: str = "prediction") -> DataFrame:

@@ -92,16 +92,16 @@ SELECT m.symbol, m.trade_date,
   m.close AS label
 FROM model m JOIN r ON m.symbol = r.symbol"""
 
-# Least squares by Cramer's rule on the correlation matrix of the three features.
-LINEAR_COEFFICIENTS = f"""WITH {MODEL_ROWS_CTE},
-m AS (
-  SELECT symbol, count(*) AS n,
-    avg(open) AS m1, avg(volume::DOUBLE) AS m2, avg(sentiment_score) AS m3, avg(close) AS my,
+def least_squares_cte(rows: str, label: str, keys: str = "symbol") -> str:
+    """CTEs m (moments) and b (unique fits) of ``label`` on the three features, by Cramer's rule on their correlations."""
+    return f"""m AS (
+  SELECT {keys}, count(*) AS n,
+    avg(open) AS m1, avg(volume::DOUBLE) AS m2, avg(sentiment_score) AS m3, avg({label}) AS my,
     covar_pop(open, open) AS c11, covar_pop(open, volume::DOUBLE) AS c12, covar_pop(open, sentiment_score) AS c13,
     covar_pop(volume::DOUBLE, volume::DOUBLE) AS c22, covar_pop(volume::DOUBLE, sentiment_score) AS c23,
     covar_pop(sentiment_score, sentiment_score) AS c33,
-    covar_pop(open, close) AS c1y, covar_pop(volume::DOUBLE, close) AS c2y, covar_pop(sentiment_score, close) AS c3y
-  FROM model GROUP BY symbol
+    covar_pop(open, {label}) AS c1y, covar_pop(volume::DOUBLE, {label}) AS c2y, covar_pop(sentiment_score, {label}) AS c3y
+  FROM {rows} GROUP BY {keys}
 ),
 r AS (
   SELECT *, sqrt(c11) AS s1, sqrt(c22) AS s2, sqrt(c33) AS s3 FROM m
@@ -118,13 +118,31 @@ d AS (
   SELECT *, 1 + 2 * r12 * r13 * r23 - r12 * r12 - r13 * r13 - r23 * r23 AS det FROM k
 ),
 b AS (
-  SELECT symbol, n, my, m1, m2, m3, s1, s2, s3, det,
+  SELECT {keys}, n, my, m1, m2, m3, s1, s2, s3, det,
     (g1 * (1 - r23 * r23) - r12 * (g2 - r23 * g3) + r13 * (g2 * r23 - g3)) / det AS z1,
     ((g2 - r23 * g3) - g1 * (r12 - r13 * r23) + r13 * (r12 * g3 - r13 * g2)) / det AS z2,
     ((g3 - r23 * g2) - r12 * (r12 * g3 - r13 * g2) + g1 * (r12 * r23 - r13)) / det AS z3
   FROM d WHERE det > 1e-10 AND n >= 4
-)
+)"""
+
+
+LINEAR_COEFFICIENTS = f"""WITH {MODEL_ROWS_CTE},
+{least_squares_cte("model", "close")}
 SELECT m.symbol, m.n::BIGINT AS n_rows,
        b.my - (b.z1 / b.s1) * b.m1 - (b.z2 / b.s2) * b.m2 - (b.z3 / b.s3) * b.m3 AS intercept,
        b.z1 / b.s1 AS coef_open, b.z2 / b.s2 AS coef_volume, b.z3 / b.s3 AS coef_sentiment
 FROM m LEFT JOIN b ON m.symbol = b.symbol"""
+
+
+# For every month, one fit on all pairs of a row and the next one that were known before the month began.
+WALK_FORWARD_CLOSE_FORECAST = f"""WITH {MODEL_ROWS_CTE},
+labelled AS (
+  SELECT *, date_trunc('month', trade_date) AS month, lead(close) OVER w AS next_close, lead(trade_date) OVER w AS next_date
+  FROM model WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+months AS (SELECT DISTINCT symbol, month AS fit_month FROM labelled),
+training AS (SELECT l.*, fit_month FROM labelled l JOIN months t ON l.symbol = t.symbol AND l.next_date < t.fit_month),
+{least_squares_cte("training", "next_close", "symbol, fit_month")}
+SELECT l.symbol, l.trade_date, l.next_close, coalesce(m.n, 0)::BIGINT AS n_train,
+       my + z1 / s1 * (open - m1) + z2 / s2 * (volume - m2) + z3 / s3 * (sentiment_score - m3) AS prediction
+FROM labelled l LEFT JOIN (SELECT symbol, fit_month, n FROM m) m ON l.symbol = m.symbol AND l.month = m.fit_month
+LEFT JOIN b ON l.symbol = b.symbol AND l.month = b.fit_month"""

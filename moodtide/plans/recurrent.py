@@ -18,6 +18,9 @@ EPOCHS = {"3m": 50, "1y": 30, "2y": 30}
 
 GROUP = ("symbol", "lookback")
 
+# The one look-back of the jobs that train on the last three months.
+LAST_QUARTER = S.LOOKBACKS[:1]
+
 
 def _scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaled_series(daily_sentiment_prices(spark, tables_dir))
@@ -136,19 +139,15 @@ def train_forecasts(daily: DataFrame, lookbacks=S.LOOKBACKS, epochs: dict[str, i
     return Forecasts(trained, priced)
 
 
-def _three_months(lookbacks=S.LOOKBACKS):
-    return [lb for lb in lookbacks if lb[0] == "3m"]
-
-
 def train_lstm_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, a network trained on the last three months; closes predicted for its final fifth."""
-    fc = train_forecasts(daily_sentiment_prices(spark, tables_dir), _three_months())
+    fc = train_forecasts(daily_sentiment_prices(spark, tables_dir), LAST_QUARTER)
     return fc.predictions.select("symbol", "trade_date", "close", "prediction")
 
 
 def lstm_scaled_test_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test error, in scaled units, of each symbol's network trained on the last three months."""
-    fc = train_forecasts(daily_sentiment_prices(spark, tables_dir), _three_months())
+    fc = train_forecasts(daily_sentiment_prices(spark, tables_dir), LAST_QUARTER)
     errors = scaled_error(fc.predictions).select("symbol", "rmse")
     return fc.trained.select("symbol", "n_train", "n_test").join(errors, "symbol")
 
@@ -172,7 +171,7 @@ def lstm_trained_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lstm_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training loss after every epoch of each symbol's three-month network."""
-    fc = train_forecasts(daily_sentiment_prices(spark, tables_dir), _three_months())
+    fc = train_forecasts(daily_sentiment_prices(spark, tables_dir), LAST_QUARTER)
     return fc.trained.select("symbol", F.posexplode("losses").alias("i", "loss")).select(
         "symbol", (F.col("i") + 1).cast("int").alias("epoch"), "loss")
 

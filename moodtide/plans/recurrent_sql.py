@@ -56,3 +56,12 @@ FROM fixed GROUP BY symbol"""
 ATTACH_PREDICTIONS = f"""WITH {FIXED_PRED_CTE}
 SELECT s.symbol, s.trade_date, s.split, s.close, u.price_close AS prediction
 FROM split s LEFT JOIN unscaled u ON s.symbol = u.symbol AND s.trade_date = u.trade_date"""
+
+SEQUENCE_EXAMPLES = f"""WITH {SPLIT_CTE},
+recent AS (
+  SELECT symbol, trade_date, split, lead(trade_date, 5) OVER p AS target_date, lead(close_s, 5) OVER p AS label,
+         list([{', '.join(_INPUTS)}]) OVER (PARTITION BY symbol, split ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS days
+  FROM scaled WINDOW p AS (PARTITION BY symbol, split ORDER BY trade_date))
+SELECT symbol, steps::INTEGER AS steps, trade_date, split, days[-steps:] AS seq, target_date, label
+FROM recent CROSS JOIN (VALUES (1), (5), (20)) AS t(steps)
+WHERE target_date IS NOT NULL AND len(days) >= steps"""

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from moodtide.plans import (daily_table, feed, feed_sql, files, files_sql, models, models_sql, pages, pages_sql, posts,
-                            posts_sql, prices, prices_sql, recurrent, recurrent_sql)
+from moodtide.plans import (daily_table, feed, feed_sql, files, files_sql, forecasts, models, models_sql, pages, pages_sql, posts,
+                            posts_sql, prices, prices_sql, recurrent, recurrent_sql, sequences)
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 
@@ -58,6 +58,8 @@ PAIRS = {
     "assemble_feature_vectors": (models.assemble_feature_vectors, models_sql.ASSEMBLE_FEATURE_VECTORS),
     "minmax_scaled_features": (models.minmax_scaled_features, models_sql.MINMAX_SCALED_FEATURES),
     "linear_coefficients": (models.linear_coefficients, models_sql.LINEAR_COEFFICIENTS),
+    "walk_forward_close_forecast": (forecasts.walk_forward_close_forecast, models_sql.WALK_FORWARD_CLOSE_FORECAST),
+    "sequence_examples": (sequences.sequence_examples, recurrent_sql.SEQUENCE_EXAMPLES),
     "lstm_sequences": (recurrent.lstm_sequences, recurrent_sql.LSTM_SEQUENCES),
     "lstm_fixed_weight_predictions": (recurrent.lstm_fixed_weight_predictions, recurrent_sql.LSTM_FIXED_WEIGHT_PREDICTIONS),
     "unscale_predictions": (recurrent.unscale_predictions, recurrent_sql.UNSCALE_PREDICTIONS),
