@@ -53,33 +53,33 @@ def initial_weights(rng: np.random.Generator, inputs: int, units: int = UNITS) -
 
 def forward(w: Weights, x: np.ndarray) -> tuple[np.ndarray, list]:
     """Predictions for ``x`` (example, day, feature), and what each day leaves for the way back."""
-    h = c = np.zeros((len(x), len(w["v"])))
+    units = len(w["v"])
+    h = c = np.zeros((len(x), units))
     days = []
-    for t in range(x.shape[1]):
-        gates = x[:, t] @ w["W"] + h @ w["U"] + w["b"]
-        i, f, o, g = np.split(gates, 4, axis=1)
-        i, f, o, g = sigmoid(i), sigmoid(f), sigmoid(o), np.tanh(g)
-        before, c = c, f * c + i * g
-        days.append((h, before, i, f, o, g, np.tanh(c)))
-        h = o * days[-1][-1]
+    for entering in x.swapaxes(0, 1) @ w["W"] + w["b"]:
+        both = entering + h @ w["U"]
+        gates, g = sigmoid(both[:, :3 * units]), np.tanh(both[:, 3 * units:])
+        before, c = c, gates[:, units:2 * units] * c + gates[:, :units] * g
+        days.append((h, before, gates, g, np.tanh(c)))
+        h = gates[:, 2 * units:] * days[-1][-1]
     days.append(h)
     return (h @ w["v"] + w["a"])[:, 0], days
 
 
 def loss_and_gradients(w: Weights, x: np.ndarray, y: np.ndarray) -> tuple[float, Weights]:
+    units = len(w["v"])
     predicted, (*days, last) = forward(w, x)
     error = (predicted - y)[:, None]
     back = 2.0 * error / len(y)
-    grads = {name: np.zeros_like(value) for name, value in w.items()}
-    grads["v"], grads["a"] = last.T @ back, back.sum(axis=0, keepdims=True)
-    dh, dc = back @ w["v"].T, 0.0
-    for t, (h, before, i, f, o, g, squashed) in reversed(list(enumerate(days))):
-        dc = dc + dh * o * (1 - squashed ** 2)
-        gates = np.hstack([dc * g * i * (1 - i), dc * before * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g ** 2)])
-        grads["W"] += x[:, t].T @ gates
-        grads["U"] += h.T @ gates
-        grads["b"] += gates.sum(axis=0, keepdims=True)
-        dh, dc = gates @ w["U"].T, dc * f
+    dh, dc, changes = back @ w["v"].T, 0.0, []
+    for h, before, gates, g, squashed in reversed(days):
+        i, f, o = gates[:, :units], gates[:, units:2 * units], gates[:, 2 * units:]
+        dc = dc + dh * o * (1 - squashed * squashed)
+        changes.append(np.hstack([np.hstack([dc * g, dc * before, dh * squashed]) * gates * (1 - gates), dc * i * (1 - g * g)]))
+        dh, dc = changes[-1] @ w["U"].T, dc * f
+    changes = np.concatenate(changes[::-1])
+    grads = {"W": x.swapaxes(0, 1).reshape(len(changes), -1).T @ changes, "U": np.concatenate([day[0] for day in days]).T @ changes,
+             "b": changes.sum(axis=0, keepdims=True), "v": last.T @ back, "a": back.sum(axis=0, keepdims=True)}
     return float((error ** 2).mean()), grads
 
 
@@ -123,5 +123,7 @@ def train_sequences(examples: DataFrame, keys: Sequence[str] = ("symbol",), epoc
         predicted = [{"trade_date": day, "prediction_s": float(p)} for day, p in zip(test["trade_date"], forward(w, x_test)[0])]
         return pd.DataFrame([[*key, {name: value.tolist() for name, value in w.items()}, losses, predicted]], columns=columns)
 
-    needed = examples.select(*keys, "trade_date", "split", "seq", "label")
+    # A few series are little data but long work: deal them out to all cores.
+    tasks = 4 * examples.sparkSession.sparkContext.defaultParallelism
+    needed = examples.select(*keys, "trade_date", "split", "seq", "label").repartition(tasks, *keys)
     return needed.groupBy(*keys).applyInPandas(train_group, T.StructType([*fields, *TRAINED]))
