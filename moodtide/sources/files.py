@@ -73,17 +73,20 @@ def append_posts_csv(df: DataFrame, path: str) -> None:
 # Stand-in the parser gives a quoted empty field, so that it is told apart from a missing one.
 _EMPTY_MARK = "\u0000"
 
+#: Options for reading CSV as :func:`write_csv` writes it, in batch or as a stream.
+CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "emptyValue": _EMPTY_MARK}
 
-def read_archive_csv(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:
-    """Archive CSV with a header and a declared schema; records may span several lines.
 
-    An unquoted empty field is null and a quoted one (``""``) the empty string, as written.
-    """
-    raw = (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", True)
-           .option("emptyValue", _EMPTY_MARK).csv(path))
+def with_empty_strings(raw: DataFrame) -> DataFrame:
+    """Rows read with ``CSV_READ_OPTIONS``: an unquoted empty field is null and a quoted one (``""``) the empty string."""
     return raw.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in raw.schema.fields])
+
+
+def read_archive_csv(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:
+    """Archive CSV with a header and a declared schema; records may span several lines."""
+    return with_empty_strings(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

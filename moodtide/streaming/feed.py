@@ -6,7 +6,8 @@ resumes where it left off without counting a row twice.
 
 * :func:`run_sum_scores_by_time` -- running total per exact post time, every row counted however
   late: update mode, each micro-batch's changed totals appended under its batch id.
-* :func:`run_sorted_snapshot` -- complete mode: the whole time-ordered table replaced each batch.
+* :func:`run_load_scores` -- delivered CSV files appended to a table, each once.
+* :func:`run_sorted_snapshot` -- complete mode: a new time-ordered snapshot of all totals each batch.
 * :func:`run_final_sums` -- append mode under a one-day watermark: each total emitted once, late
   rows dropped, state bounded.
 * :func:`run_daily_sentiment` -- per symbol and UTC day, emitted once the watermark passes the day.
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from moodtide.functions.times import parse_post_time
 from moodtide.operators.aggregate import sum_score_by_time, with_position
+from moodtide.sources.files import CSV_READ_OPTIONS, with_empty_strings
 
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_id", T.LongType()),
@@ -35,12 +38,29 @@ WATERMARK_DELAY = "1 day"
 PROCESSING_TRIGGER = "60 seconds"
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """The feed folder as a stream with the declared schema, ``files_per_trigger`` files per batch."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+
+
+# Delivered CSV files: the columns under their header line, times as the collector writes them.
+SCORE_FILE_SCHEMA = "CreatedTime string, Token string, Score float, Symbol string, FeedId long"
+
+
+def read_score_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """A folder of delivered CSV score files as a stream; missing and empty tokens are told apart."""
+    raw = spark.readStream.schema(SCORE_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).options(**CSV_READ_OPTIONS).csv(path)
+    return with_empty_strings(raw).select(
+        F.col("FeedId").alias("feed_id"), parse_post_time("CreatedTime").alias("created_time"), F.col("Symbol").alias("symbol"),
+        F.col("Token").alias("token"), F.col("Score").alias("score"))
+
+
+def run_load_scores(stream: DataFrame, table_dir: str, checkpoint: str, name: str = "load_scores",
+                    available_now: bool = True) -> StreamingQuery:
+    """Append the rows of each file to a Parquet table, once: the checkpoint knows the files, the table's log the batches."""
+    writer = (stream.writeStream.queryName(name).outputMode("append").format("parquet")
+              .option("path", table_dir).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
 
 
 def _trigger(writer, available_now: bool):
@@ -70,20 +90,30 @@ def read_latest_totals(spark: SparkSession, out_dir: str, key: str = "created_ti
     return latest.select(key, F.col("_l.sum_score").alias("sum_score"))
 
 
-def run_sorted_snapshot(stream: DataFrame, snapshot_dir: str, checkpoint: str, name: str = "sorted_snapshot",
+def run_sorted_snapshot(stream: DataFrame, out_dir: str, checkpoint: str, name: str = "sorted_snapshot",
                         available_now: bool = True) -> StreamingQuery:
-    """Complete mode: after each batch the snapshot table is replaced by all totals in time order."""
+    """Complete mode: after each batch all totals in time order become the new snapshot.
+
+    Each snapshot has its own folder and counts once it is whole, so readers never meet half of one.
+    """
     totals = sum_score_by_time(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ordered = with_position(batch, "created_time").select("position", "created_time", "sum_score")
-        ordered.write.mode("overwrite").parquet(snapshot_dir)
+        ordered.write.mode("overwrite").parquet(f"{out_dir}/snapshots/batch_id={batch_id}")
+        batch.sparkSession.range(batch_id, batch_id + 1).write.mode("append").parquet(f"{out_dir}/finished")
 
     writer = (totals.writeStream.queryName(name).outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     return _trigger(writer, available_now).start()
 
 
+def read_sorted_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest whole snapshot."""
+    newest = spark.read.parquet(f"{out_dir}/finished").agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{out_dir}/snapshots/batch_id={newest}")
+
+
 def final_sums(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Per exact time under a watermark: late rows dropped, each total final once emitted."""
     return sum_score_by_time(stream.withWatermark("created_time", delay))
@@ -186,8 +216,3 @@ def run_daily_sentiment(stream: DataFrame, table_dir: str, checkpoint: str, dela
     writer = (daily_sentiment_stream(stream, delay).writeStream.queryName(name).outputMode("append")
               .format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
-
-
-__all__ = ["FEED_SCHEMA", "read_feed_stream", "run_sum_scores_by_time", "read_latest_totals",
-           "run_sorted_snapshot", "final_sums", "run_final_sums", "daily_sentiment_stream",
-           "run_daily_sentiment"]

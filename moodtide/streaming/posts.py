@@ -1,70 +1,63 @@
 """Structured Streaming job that validates, de-duplicates, cleans and scores archive lines on arrival.
 
-Two queries read the same archive folder:
+One query with one checkpoint has two outputs: the scored posts, and the lines that can't be used with their
+reason.  Its state maps each text, by symbol and SHA-256, to the lowest line number seen; an unusable line is
+a key of its own.  A later copy of a text never lowers that number, so it never yields a second post.
 
-* the quarantine: invalid lines with their reason, appended by the Parquet file sink (exactly once
-  through the sink's log);
-* the scored posts: valid lines keyed by (symbol, SHA-256 of the text) in a streaming aggregation
-  whose state keeps, per text, the line with the lowest ``line_id``.  A later copy of a text never
-  lowers that minimum, so it never yields a second post.  Each micro-batch's changed keys are
-  cleaned, scored and written under their batch id (a replayed batch overwrites its own folder);
-  :func:`read_scored_posts` keeps each text's earliest line.
+A micro-batch gives the numbers of the lines that are new or came to be first.  The lines themselves are read
+from the archive folder again, which keeps texts out of the state.  Both outputs are written under the
+batch's number; a batch that is repeated after a stop replaces its own folders.
 
-Cleaning and scoring use the inline word tables (map literals), so they run inside the stream.
+Cleaning and scoring use the inline word tables (map literals) where these are small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.operators import posts as P
 from moodtide.operators.sentiment import score_tokens
+from moodtide.sources.files import ARCHIVE_SCHEMA
 
-RAW_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("post_id", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("author_id", T.StringType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("tweet", T.StringType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("ingested_at", T.TimestampType()),
-])
+SCORED = "line_id long, symbol string, text_key string, created_at timestamp, tokens array<string>, polarity double, subjectivity double"
+UNUSABLE = "line_id long, source_file string, reason string"
 
 
 def read_posts_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """The archive folder as a stream with the declared schema."""
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
-
-
-def run_quarantine(stream: DataFrame, out_dir: str, checkpoint: str, name: str = "post_quarantine") -> StreamingQuery:
-    """Append invalid lines with their first failing reason to a Parquet table."""
-    return (P.quarantine(stream).writeStream.queryName(name).outputMode("append").format("parquet")
-            .option("path", out_dir).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
 def first_lines(stream: DataFrame) -> DataFrame:
-    """Streaming state per (symbol, text hash): the valid line with the lowest line_id."""
-    valid = P.valid_posts(stream).withColumn("text_key", F.sha2("tweet", 256))
-    first = F.min(F.struct("line_id", "created_at", "tweet")).alias("_first")
-    return valid.groupBy("symbol", "text_key").agg(first).select(
-        "symbol", "text_key", "_first.line_id", "_first.created_at", "_first.tweet")
-
-
-def run_scored_posts(stream: DataFrame, stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame,
-                     out_dir: str, checkpoint: str, name: str = "scored_posts",
-                     available_now: bool = True) -> StreamingQuery:
-    """Clean and score each batch's new first lines and append them under the batch id."""
+    """Streaming state: the lowest line number per text of usable lines, and each unusable line's own."""
+    lines, usable = P.with_validation(stream), F.col("reason").isNull()
+    return lines.groupBy(
+        F.when(usable, F.col("symbol")).alias("symbol"),  # null marks unusable lines
+        F.when(usable, F.sha2("tweet", 256)).otherwise(F.col("line_id").cast("string")).alias("text_key"),
+    ).agg(F.min("line_id").alias("line_id"))
+
+
+def write_outputs(lines: DataFrame, stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame, out_dir: str, batch_id: int) -> None:
+    """The scored posts and the unusable ones among ``lines``, each in the batch's own folder."""
+    posts = P.valid_posts(lines).withColumn("text_key", F.sha2("tweet", 256))
+    scored = score_tokens(P.clean_tokens(posts, stop_words, lemmas), lexicon)
+    for name, schema, rows in (("scored", SCORED, scored), ("quarantine", UNUSABLE, P.quarantine(lines))):
+        columns = [field.split()[0] for field in schema.split(", ")]
+        rows.select(*columns).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+
+
+def run_post_stream(stream: DataFrame, archive_dir: str, stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame,
+                    out_dir: str, checkpoint: str, name: str = "scored_posts", available_now: bool = True) -> StreamingQuery:
+    """Score new posts and set unusable lines aside; ``archive_dir`` is the folder that ``stream`` reads."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = P.clean_tokens(batch, stop_words, lemmas)
-        scored = score_tokens(cleaned, lexicon)
-        (scored.select("symbol", "text_key", "line_id", "created_at", "tokens", "polarity", "subjectivity")
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+        numbers = batch.select("line_id").persist()
+        low, high = numbers.agg(F.min("line_id"), F.max("line_id")).first()
+        archive = batch.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir)
+        lines = archive.where(F.col("line_id").between(low, high)).join(numbers, "line_id", "left_semi")
+        write_outputs(lines, stop_words, lemmas, lexicon, out_dir, batch_id)
+        numbers.unpersist()
 
     writer = (first_lines(stream).writeStream.queryName(name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
@@ -74,7 +67,12 @@ def run_scored_posts(stream: DataFrame, stop_words: DataFrame, lemmas: DataFrame
 
 def read_scored_posts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The scored posts: per text, the row of its earliest line."""
-    rows = spark.read.parquet(out_dir)
+    rows = spark.read.schema(SCORED).parquet(f"{out_dir}/scored")
     first = F.min(F.struct("line_id", "created_at", "tokens", "polarity", "subjectivity")).alias("_f")
     return rows.groupBy("symbol", "text_key").agg(first).select(
         "_f.line_id", "symbol", "_f.created_at", "_f.tokens", "_f.polarity", "_f.subjectivity")
+
+
+def read_unusable_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that were set aside, with their first failing reason."""
+    return spark.read.schema(UNUSABLE).parquet(f"{out_dir}/quarantine")
