@@ -53,12 +53,6 @@ def read_search_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def parse_page_strings(df: DataFrame, col: str = "value") -> DataFrame:
-    """Pages held as JSON strings (one per row) parsed under the declared schema."""
-    parsed = F.from_json(col, PAGE_SCHEMA, {"timestampFormat": TIMESTAMP_FORMAT})
-    return df.select(parsed.alias("_p")).select("_p.*")
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
     """UTF-8 CSV, one header line per file, fields quoted as needed, white space kept."""
     opts = dict(_CSV_OPTIONS, header=header)
