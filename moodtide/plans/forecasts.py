@@ -74,6 +74,48 @@ def walk_forward_close_forecast(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(out)
 
 
+def is_price(column: str) -> Column:
+    return (F.col(column) > 0) & ~F.isnan(column)
+
+
+def held_growth(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per symbol, what holding the share only on days with a forecast rise would have made of 1, and holding it always."""
+    rows = forecasts.where("prediction IS NOT NULL").join(daily.select("symbol", "trade_date", "close"), ["symbol", "trade_date"])
+    held, growth = F.col("prediction") > F.col("close"), F.col("next_close") / F.col("close")
+    return rows.where(is_price("close") & is_price("next_close")).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_days"), F.count_if(held).alias("n_held"),
+        F.coalesce(F.product(F.when(held, growth)), F.lit(1.0)).alias("growth_held"), F.product(growth).alias("growth_all"))
+
+
+def backtest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Would the walk-forward forecasts have earned money?"""
+    daily = stored(daily_sentiment_prices(spark, tables_dir), "daily")
+    return held_growth(walk_forward(daily), daily)
+
+
+def sentiment_effects(daily: DataFrame, horizons: tuple[int, ...] = (1, 2, 3, 5)) -> DataFrame:
+    """Per horizon, how the price move so many rows later goes with a day's sentiment, both less their symbol's mean.
+
+    Each symbol adds its own sums of squares and products, so companies of any price level count alike.
+    """
+    later = F.array(*[F.struct(F.lit(h).alias("horizon"), (F.lead("close", h).over(S.by_day()) / F.col("close") - 1).alias("move"))
+                      for h in horizons]).alias("later")
+    rows = daily.where(is_price("close")).select("symbol", F.col("sentiment_score").alias("s"), later).select("symbol", "s", F.inline("later"))
+    sums = rows.where("move IS NOT NULL").groupBy("horizon", "symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("s", "move").alias("sm"), F.var_pop("s").alias("ss"), F.var_pop("move").alias("mm"))
+    total = {c: F.sum(F.col("n") * F.col(c)) for c in ("sm", "ss", "mm")}
+    effects = sums.groupBy("horizon").agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.sum("n").alias("n_rows"), F.try_divide(total["sm"], total["ss"]).alias("effect"),
+        F.try_divide(total["sm"], F.sqrt(total["ss"] * total["mm"])).alias("correlation"))
+    every = daily.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, horizons))).alias("horizon"))
+    return every.join(effects, "horizon", "left").fillna(0, ["n_symbols", "n_rows"])
+
+
+def sentiment_effect_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does sentiment come before price moves? The effect 1, 2, 3 and 5 trading days later across all companies."""
+    return sentiment_effects(daily_sentiment_prices(spark, tables_dir))
+
+
 def price_errors(rows: DataFrame) -> DataFrame:
     """Per symbol, row counts of the split and test errors of the open as prediction and of two nested linear models.
 

@@ -146,3 +146,23 @@ SELECT l.symbol, l.trade_date, l.next_close, coalesce(m.n, 0)::BIGINT AS n_train
        my + z1 / s1 * (open - m1) + z2 / s2 * (volume - m2) + z3 / s3 * (sentiment_score - m3) AS prediction
 FROM labelled l LEFT JOIN (SELECT symbol, fit_month, n FROM m) m ON l.symbol = m.symbol AND l.month = m.fit_month
 LEFT JOIN b ON l.symbol = b.symbol AND l.month = b.fit_month"""
+
+BACKTEST_FORECASTS = f"""WITH forecasts AS ({WALK_FORWARD_CLOSE_FORECAST}),
+{CURRENT_BARS_CTE}
+SELECT symbol, count(*)::BIGINT AS n_days, count(*) FILTER (prediction > close)::BIGINT AS n_held,
+       coalesce(product(next_close / close) FILTER (prediction > close), 1.0) AS growth_held, product(next_close / close) AS growth_all
+FROM forecasts JOIN cur USING (symbol, trade_date)
+WHERE prediction IS NOT NULL AND close > 0 AND next_close > 0 AND NOT isnan(close) AND NOT isnan(next_close)
+GROUP BY symbol"""
+
+SENTIMENT_EFFECT_BY_HORIZON = f"""WITH {DAILY_SENTIMENT_PRICES_CTE},
+priced AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS k FROM dsp WHERE close > 0 AND NOT isnan(close)),
+horizons AS (SELECT unnest([1, 2, 3, 5])::INTEGER AS horizon),
+moves AS (
+  SELECT horizon, a.symbol, a.sentiment_score AS s, b.close / a.close - 1 AS m
+  FROM horizons CROSS JOIN priced a JOIN priced b ON a.symbol = b.symbol AND b.k = a.k + horizon),
+centred AS (
+  SELECT horizon, symbol, s - avg(s) OVER w AS s, m - avg(m) OVER w AS m FROM moves WINDOW w AS (PARTITION BY horizon, symbol))
+SELECT horizon, count(DISTINCT symbol)::BIGINT AS n_symbols, count(symbol)::BIGINT AS n_rows,
+       sum(s * m) / nullif(sum(s * s), 0) AS effect, sum(s * m) / nullif(sqrt(sum(s * s) * sum(m * m)), 0) AS correlation
+FROM horizons LEFT JOIN centred USING (horizon) GROUP BY horizon"""

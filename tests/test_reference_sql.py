@@ -59,6 +59,8 @@ PAIRS = {
     "minmax_scaled_features": (models.minmax_scaled_features, models_sql.MINMAX_SCALED_FEATURES),
     "linear_coefficients": (models.linear_coefficients, models_sql.LINEAR_COEFFICIENTS),
     "walk_forward_close_forecast": (forecasts.walk_forward_close_forecast, models_sql.WALK_FORWARD_CLOSE_FORECAST),
+    "backtest_forecasts": (forecasts.backtest_forecasts, models_sql.BACKTEST_FORECASTS),
+    "sentiment_effect_by_horizon": (forecasts.sentiment_effect_by_horizon, models_sql.SENTIMENT_EFFECT_BY_HORIZON),
     "sequence_examples": (sequences.sequence_examples, recurrent_sql.SEQUENCE_EXAMPLES),
     "lstm_sequences": (recurrent.lstm_sequences, recurrent_sql.LSTM_SEQUENCES),
     "lstm_fixed_weight_predictions": (recurrent.lstm_fixed_weight_predictions, recurrent_sql.LSTM_FIXED_WEIGHT_PREDICTIONS),
