@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.text import split_tokens
 from moodtide.operators import aggregate as A
+from moodtide.operators.deliveries import delivery_report
 from moodtide.operators.sentiment import score_tokens
 from moodtide.sources.tables import read_table
 
@@ -39,3 +40,8 @@ def sorted_time_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals of delivered scores per symbol, with score and row counts."""
     return A.daily_scores(_feed(spark, tables_dir))
+
+
+def score_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which delivered score files were damaged, empty or replaced later, to ask the sender again."""
+    return delivery_report(read_table(spark, tables_dir, "score_files"))

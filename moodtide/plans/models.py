@@ -113,13 +113,13 @@ def random_split_rows(spark: SparkSession, tables_dir: str, seed: int = L.SEED)
     return rows.select("symbol", "trade_date", L.random_split(rows, ["symbol", "trade_date"], seed).alias("split"))
 
 
-def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+def close_coefficients(daily: DataFrame) -> DataFrame:
     """Least squares of close on same-day open, volume and sentiment per symbol, with intercept.
 
     Null coefficients when the minimiser is not unique: fewer than 4 rows, or a constant or
     collinear feature.
     """
-    rows = S.model_rows(daily_sentiment_prices(spark, tables_dir))
+    rows = S.model_rows(daily)
     fit = L.solve(L.moments(rows, ["symbol"], L.LINEAR_FEATURES, "close"), L.LINEAR_FEATURES, "close")
     unique = (F.col("n") >= len(L.LINEAR_FEATURES) + 1) & (F.col("rank") == len(L.LINEAR_FEATURES))
     names = ["intercept", *[f"coef_{f}" for f in L.LINEAR_FEATURES]]
@@ -128,6 +128,11 @@ def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
         "coef_sentiment_score", "coef_sentiment")
 
 
+def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The linear model of close per symbol, fitted to the whole daily table."""
+    return close_coefficients(daily_sentiment_prices(spark, tables_dir))
+
+
 @dataclass
 class LinearFit:
     """A fitted per-symbol linear model: its scaling, coefficients, test predictions and report."""

@@ -134,6 +134,20 @@ SELECT m.symbol, m.n::BIGINT AS n_rows,
 FROM m LEFT JOIN b ON m.symbol = b.symbol"""
 
 
+# The model knows no day from 2023 on; the delivered scores of those days are put into it.
+STREAM_CLOSE_ESTIMATES = f"""WITH coefficients AS (
+  WITH {MODEL_ROWS_CTE},
+  earlier AS (SELECT * FROM model WHERE trade_date < DATE '2023-01-01'),
+  {least_squares_cte("earlier", "close")}
+  SELECT symbol, my - z1 / s1 * m1 - z2 / s2 * m2 - z3 / s3 * m3 AS intercept, z1 / s1 AS a, z2 / s2 AS b, z3 / s3 AS c FROM b),
+{CURRENT_BARS_CTE},
+days AS (
+  SELECT symbol, CAST(timezone('UTC', created_time) AS DATE) AS trade_date, sum(score::DOUBLE) AS sentiment_score, count(*)::BIGINT AS n_scores
+  FROM score_feed WHERE score IS NOT NULL AND created_time >= TIMESTAMPTZ '2023-01-01 00:00:00+00' GROUP BY ALL)
+SELECT symbol, trade_date, sentiment_score, n_scores, intercept + a * open + b * volume + c * sentiment_score AS estimate
+FROM days JOIN cur USING (symbol, trade_date) JOIN coefficients USING (symbol)
+WHERE open IS NOT NULL AND volume IS NOT NULL AND intercept IS NOT NULL"""
+
 # For every month, one fit on all pairs of a row and the next one that were known before the month began.
 WALK_FORWARD_CLOSE_FORECAST = f"""WITH {MODEL_ROWS_CTE},
 labelled AS (

@@ -53,18 +53,18 @@ def open_close_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("symbol", F.col("n").cast("bigint").alias("n"), "rmse"))
 
 
-def matching_post_sentiment(raw: DataFrame, tickers: DataFrame, stop_words: DataFrame,
-                            lemmas: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Total polarity and count of the day's matching English posts per symbol and UTC day.
+def matching_posts(raw: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Valid lines in English naming their company's keyword, the first line per exact (symbol, tweet).
 
-    Matching posts are valid lines in English naming their company's keyword, the first line per
-    exact (symbol, tweet).  The filters run before the de-duplication so its shuffle carries only
-    matching lines; the roll-up is combined map-side.
+    The filters run before the de-duplication so its shuffle carries only matching lines.
     """
-    valid = P.valid_posts(raw)
-    matching = P.search_keyword(valid, tickers)
-    first = P.first_per_text(matching, ["line_id", "created_at"])
-    scored = score_tokens(P.clean_tokens(first, stop_words, lemmas), lexicon)
+    return P.first_per_text(P.search_keyword(P.valid_posts(raw), tickers), ["line_id", "created_at"])
+
+
+def matching_post_sentiment(raw: DataFrame, tickers: DataFrame, stop_words: DataFrame,
+                            lemmas: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Total polarity and count of the day's matching posts per symbol and UTC day."""
+    scored = score_tokens(P.clean_tokens(matching_posts(raw, tickers), stop_words, lemmas), lexicon)
     return (scored.groupBy("symbol", utc_day("created_at").alias("day"))
             .agg(F.sum("polarity").alias("sentiment_score"), F.count(F.lit(1)).alias("n_posts")))
 

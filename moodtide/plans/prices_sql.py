@@ -68,3 +68,14 @@ FROM dsp a LEFT JOIN stored b ON a.symbol = b.symbol AND a.trade_date = b.trade_
 WHERE b.stored IS NULL OR (a.open, a.high, a.low, a.close, a.volume, a.n_posts)
       IS DISTINCT FROM (b.open, b.high, b.low, b.close, b.volume, b.n_posts)
    OR abs(a.sentiment_score - b.sentiment_score) > 1e-9"""
+
+WORD_PRICE_MOVES = f"""WITH {DAILY_SENTIMENT_PRICES_CTE},
+closes AS (
+  SELECT symbol, trade_date, close, lead(close) OVER w AS next_close
+  FROM cur WHERE close > 0 AND NOT isnan(close) WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+moved AS (
+  SELECT list_distinct(p.tokens) AS tokens, c.close, c.next_close
+  FROM clean p ASOF JOIN closes c ON p.symbol = c.symbol AND CAST(timezone('UTC', p.created_at) AS DATE) >= c.trade_date
+  WHERE c.next_close IS NOT NULL)
+SELECT token, count(*)::BIGINT AS n_posts, count_if(next_close > close)::BIGINT AS n_rises, avg(next_close / close - 1) AS mean_move
+FROM (SELECT unnest(tokens) AS token, close, next_close FROM moved) GROUP BY token"""

@@ -11,7 +11,7 @@ import pytest
 from moodtide.session import build_session
 
 TABLE_NAMES = (
-    "raw_posts", "search_pages", "score_feed", "price_history", "tickers", "search_periods",
+    "raw_posts", "search_pages", "score_feed", "score_files", "price_history", "tickers", "search_periods",
     "stop_words", "verb_lemmas", "sentiment_lexicon",
 )
 

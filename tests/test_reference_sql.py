@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from moodtide.plans import (daily_table, feed, feed_sql, files, files_sql, forecasts, models, models_sql, pages, pages_sql, posts,
+from moodtide.plans import (daily_table, feed, feed_sql, files, files_sql, forecasts, market_words, models, models_sql, pages, pages_sql, posts,
                             posts_sql, prices, prices_sql, recurrent, recurrent_sql, sequences)
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
@@ -16,6 +16,8 @@ PAIRS = {
     "sum_score_by_time": (feed.sum_score_by_time, feed_sql.SUM_SCORE_BY_TIME),
     "sorted_time_sums": (feed.sorted_time_sums, feed_sql.SORTED_TIME_SUMS),
     "feed_daily_scores": (feed.feed_daily_scores, feed_sql.FEED_DAILY_SCORES),
+    "score_delivery_report": (feed.score_delivery_report, feed_sql.SCORE_DELIVERY_REPORT),
+    "word_price_moves": (market_words.word_price_moves, prices_sql.WORD_PRICE_MOVES),
     "validate_raw_posts": (posts.validate_raw_posts, posts_sql.VALIDATE_RAW_POSTS),
     "parse_post_times": (posts.parse_post_times, posts_sql.PARSE_POST_TIMES),
     "strip_post_noise": (posts.strip_post_noise, posts_sql.STRIP_POST_NOISE),
