@@ -15,7 +15,6 @@ from moodtide.functions.lookup import drop_listed, replace_mapped
 from moodtide.functions.times import parse_post_time, utc_day
 from moodtide.operators import posts as P
 from moodtide.operators.sentiment import score_tokens
-from moodtide.session import scratch_dir
 from moodtide.sources.tables import read_table
 
 RAW_COLUMNS = ("line_id", "post_id", "symbol", "author_id", "created_at", "tweet", "lang",
@@ -25,9 +24,6 @@ RAW_COLUMNS = ("line_id", "post_id", "symbol", "author_id", "created_at", "tweet
 RANGE_START = "2023-01-01 00:00:00"
 RANGE_END = "2023-04-01 00:00:00"
 
-# Lines written before this instant make up the first of the two loads of the incremental merge.
-FIRST_LOAD_END = "2023-01-01 00:00:00"
-
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_posts")
@@ -189,6 +185,20 @@ def first_scored_posts(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 POST_FIELDS = ("line_id", "symbol", "author_id", "created_at", "tweet", "lang")
 
 
+def combine_posts(current: DataFrame | None, valid: DataFrame) -> DataFrame:
+    """An earlier post table, or None, with usable lines that it doesn't hold yet."""
+    parts = valid.select("post_id", F.struct(*POST_FIELDS).alias("_first"),
+                         F.lit(1).cast("bigint").alias("n_lines"), F.col("ingested_at").alias("last_ingested_at"))
+    if current is not None:
+        parts = current.select("post_id", F.struct(*POST_FIELDS).alias("_first"),
+                               "n_lines", "last_ingested_at").unionByName(parts)
+    return (parts.groupBy("post_id")
+            .agg(F.min("_first").alias("_first"), F.sum("n_lines").alias("n_lines"),
+                 F.max("last_ingested_at").alias("last_ingested_at"))
+            .select("post_id", *[F.col(f"_first.{c}").alias(c) for c in POST_FIELDS],
+                    F.col("n_lines").cast("bigint").alias("n_lines"), "last_ingested_at"))
+
+
 def upsert_posts(current: DataFrame | None, merged_lines: DataFrame | None,
                  lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge archive lines into the post table keyed by post id.
@@ -202,16 +212,7 @@ def upsert_posts(current: DataFrame | None, merged_lines: DataFrame | None,
     valid = P.valid_posts(lines).where(F.col("post_id").isNotNull())
     if merged_lines is not None:
         valid = valid.join(merged_lines.select("line_id"), "line_id", "left_anti")
-    parts = valid.select("post_id", F.struct(*POST_FIELDS).alias("_first"),
-                         F.lit(1).cast("bigint").alias("n_lines"), F.col("ingested_at").alias("last_ingested_at"))
-    if current is not None:
-        parts = current.select("post_id", F.struct(*POST_FIELDS).alias("_first"),
-                               "n_lines", "last_ingested_at").unionByName(parts)
-    posts = (parts.groupBy("post_id")
-             .agg(F.min("_first").alias("_first"), F.sum("n_lines").alias("n_lines"),
-                  F.max("last_ingested_at").alias("last_ingested_at"))
-             .select("post_id", *[F.col(f"_first.{c}").alias(c) for c in POST_FIELDS],
-                     F.col("n_lines").cast("bigint").alias("n_lines"), "last_ingested_at"))
+    posts = combine_posts(current, valid)
     ledger = valid.select("line_id")
     if merged_lines is not None:
         ledger = merged_lines.select("line_id").unionByName(ledger)
@@ -223,25 +224,6 @@ def upsert_posts_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_posts(None, None, _raw(spark, tables_dir))[0]
 
 
-def merge_load(lines: DataFrame, out_dir: str, earlier_dir: str | None = None) -> None:
-    """Write the post table and the ledger after ``lines`` to ``out_dir``, from those in ``earlier_dir``."""
-    read = lines.sparkSession.read
-    current = ledger = None
-    if earlier_dir is not None:
-        current, ledger = read.parquet(f"{earlier_dir}/posts"), read.parquet(f"{earlier_dir}/merged_lines")
-    posts, merged = upsert_posts(current, ledger, lines)
-    posts.write.parquet(f"{out_dir}/posts")
-    merged.write.parquet(f"{out_dir}/merged_lines")
-
-
-def merge_posts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The post table after two overlapping loads: the older lines, then all of them."""
-    raw, out = _raw(spark, tables_dir), scratch_dir(spark, "post-loads")
-    merge_load(raw.where(F.col("ingested_at") < F.lit(FIRST_LOAD_END).cast("timestamp")), f"{out}/first")
-    merge_load(raw, f"{out}/second", f"{out}/first")
-    return spark.read.parquet(f"{out}/second/posts")
-
-
 def write_clean_posts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Persist the quarantine and the clean posts, replacing earlier output."""
     validate_raw_posts(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from moodtide.plans import collector, posts, prices
+from moodtide.plans import collector, post_table, posts, prices
 from moodtide.plans.recurrent import lookback_series
-from moodtide.sources.files import PAGE_SCHEMA
+from moodtide.sources.files import ARCHIVE_SCHEMA, PAGE_SCHEMA
 from moodtide.sources.tables import read_table
 
 LOAD_COLUMNS = ("symbol string, trade_date date, open double, high double, low double, close double, "
@@ -75,7 +76,30 @@ def test_bad_correction_does_not_replace_a_good_bar(spark, tmp_path):
 
 
 def test_two_post_loads_equal_one(spark, small_dir):
-    assert same(posts.merge_posts_incremental(spark, small_dir), posts.upsert_posts_by_id(spark, small_dir))
+    assert same(post_table.merge_posts_incremental(spark, small_dir), posts.upsert_posts_by_id(spark, small_dir))
+
+
+def lines_of(spark, numbers, text="text"):
+    """Made-up archive lines; two successive ones share a post."""
+    rows = [(k, f"post {k // 2}", "ABC", "1", "2023-03-01 10:00:00+00:00", text, "en", "f", NOW) for k in numbers]
+    return spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+
+
+def test_a_small_load_rewrites_only_its_buckets(spark, tmp_path, monkeypatch):
+    table = f"{tmp_path}/posts"
+    files = lambda: {v.bucket: v.folder for v in post_table.newest_versions(spark, table)}
+    assert post_table.merge_lines(lines_of(spark, range(0, 200, 2)), table, buckets=8) == list(range(8))
+    before = files()
+    with monkeypatch.context() as patch:  # a load that stops before its end changes nothing
+        patch.setattr(post_table, "combine_posts", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            post_table.merge_lines(lines_of(spark, [1]), table)
+    assert files() == before
+    changed = post_table.merge_lines(lines_of(spark, [0, 1, 2]), table)  # only line 1 is new
+    assert len(changed) == 1
+    assert {b for b, folder in files().items() if folder != before[b]} == set(changed)
+    assert post_table.merge_lines(lines_of(spark, range(0, 100, 2)), table) == []
+    assert same(post_table.read_posts(spark, table), posts.upsert_posts(None, None, lines_of(spark, [1, *range(0, 200, 2)]))[0])
 
 
 def test_lookback_counts_from_an_incomplete_last_bar(spark):
