@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.components import connected_components
 from moodtide.llm.shingles import WordHashes, mixed, set_key, shingle_set
-from moodtide.llm.staging import stored
+from moodtide.llm.staging import free_name, stored
 
 SIGNATURES_PER_BUCKET = 2_000_000
 SIGNATURES_PER_BATCH = 500_000
@@ -312,7 +312,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_representatives(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """The rows whose id is the smallest of their near-duplicate group, with all their columns."""
+    """The rows whose id is the smallest of their near-duplicate group, with all their columns.
+
+    Null and empty texts are in no group and stay.  Rows that share that smallest id, and rows without an id, all stay.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, percent)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__copy"))
-    return docs.join(copies, docs[id_col] == F.col("__copy"), "left_anti")
+    copy = free_name(docs, "copy")
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(copy))
+    return docs.join(copies, F.col(id_col) == F.col(copy), "left_anti")

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtide.llm.staging import free_name
+
 
 class Rule(NamedTuple):
     """``pattern`` proposes matches; those shorter than ``min_length`` in ``group`` are dropped."""
@@ -108,9 +110,11 @@ def findings_by_row(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]
 def mask_secrets(docs: DataFrame, ledger: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with the secrets of every blob that the ledger flags replaced by ``mask``.
 
-    Assignments keep their name and lose their value.  Rows of clean blobs are returned as they are.
+    Assignments keep their name and lose their value.  Rows of clean blobs are returned as they are,
+    null and empty texts among them.
     """
-    flagged = ledger.where(F.size("spans") > 0).select(F.col("blob").alias("__flagged")).distinct()
+    blob, found = free_name(docs, "blob"), free_name(docs, "flagged")
+    flagged = ledger.where(F.size("spans") > 0).select(F.col("blob").alias(found)).distinct()
     # Keys go first: the other rules would take pieces out of them.
     masked = F.regexp_replace(text_col, PRIVATE_KEY, F.lit(mask))
     masked = F.regexp_replace(masked, r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9+/_.=-]{6,}""",
@@ -118,6 +122,6 @@ def mask_secrets(docs: DataFrame, ledger: DataFrame, text_col: str = "text", mas
     for rule in RULES[1:]:
         if rule.kind != "private_key":
             masked = F.regexp_replace(masked, rule.pattern, F.lit(mask))
-    joined = docs.withColumn("__blob", blob_id(text_col)).join(flagged, F.col("__blob") == F.col("__flagged"), "left")
-    text = F.when(F.col("__flagged").isNotNull(), masked).otherwise(F.col(text_col))
+    joined = docs.withColumn(blob, blob_id(text_col)).join(flagged, F.col(blob) == F.col(found), "left")
+    text = F.when(F.col(found).isNotNull(), masked).otherwise(F.col(text_col))
     return joined.withColumn(text_col, text).select(*docs.columns)

@@ -12,3 +12,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, made longer until ``rows`` has no such column; Spark doesn't tell capitals apart in names."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
