@@ -23,6 +23,11 @@ def validate_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bar_quarantine(price_history_upsert(spark, tables_dir))
 
 
+def write_bar_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Persist the current bars that fail a check with their reason, replacing earlier output."""
+    validate_price_bars(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+
+
 def publish_load(load: DataFrame, out_dir: str, earlier_dir: str | None = None) -> None:
     """Write the published bars and the quarantine after ``load`` to ``out_dir``.
 

@@ -75,6 +75,12 @@ def test_bad_correction_does_not_replace_a_good_bar(spark, tmp_path):
         assert reasons == [("A", "missing_value"), ("A", "outside_range"), ("C", "high_below_low")]
 
 
+def test_failing_current_bars_are_written(spark, small_dir, tmp_path):
+    prices.write_bar_quarantine(spark, small_dir, f"{tmp_path}/bars")
+    found = spark.read.parquet(f"{tmp_path}/bars")
+    assert same(found, prices.validate_price_bars(spark, small_dir)) and not found.isEmpty()
+
+
 def test_two_post_loads_equal_one(spark, small_dir):
     assert same(post_table.merge_posts_incremental(spark, small_dir), posts.upsert_posts_by_id(spark, small_dir))
 
