@@ -15,6 +15,9 @@ resumes where it left off without counting a row twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,16 +137,34 @@ def run_final_sums(stream: DataFrame, out_dir: str, checkpoint: str, delay: str
 
 
 def _start_single_watermark(spark: SparkSession, writer) -> StreamingQuery:
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    with _settings(spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"} | _state_partitions(spark)):
         return writer.start()
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """A partition of the state per core at most.
+
+    Every partition is committed to the checkpoint in every micro-batch, however few rows it has, and a
+    state that the watermark keeps small gains nothing from more of them.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+
+
+@contextmanager
+def _settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Session settings for a query's start, which keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 DAILY_OUT = "symbol string, day date, sentiment_score double, n_scores bigint"

@@ -50,6 +50,21 @@ def test_stops_between_deliveries_change_nothing(spark, tmp_path, name):
     assert results[0] == results[1] != []
 
 
+@pytest.mark.parametrize("name", ["final"])
+def test_small_states_have_no_more_partitions_than_cores(spark, tmp_path, name):
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(cores + 5))
+    try:
+        deliver(spark, f"{tmp_path}/in", 0)
+        query = JOBS[name][0](feed.read_feed_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get(key) == str(cores + 5)
+    finally:
+        spark.conf.set(key, before)
+    assert {state["numShufflePartitions"] for batch in query.recentProgress for state in batch["stateOperators"]} == {cores}
+
+
 def test_score_files_are_loaded_once(spark, tmp_path):
     source, out, checkpoint = (f"{tmp_path}/{part}" for part in ("in", "out", "checkpoint"))
     rows = [(k, f"2023-03-04 12:01:{k:02d}+00:00", token, score, "ABC") for k, (token, score) in enumerate(
