@@ -168,51 +168,53 @@ def _settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
 
 
 DAILY_OUT = "symbol string, day date, sentiment_score double, n_scores bigint"
-DAILY_STATE = "sentiment_score double, n_scores bigint"
+DAILY_STATE = "symbols array<string>, totals array<double>, counts array<bigint>"
+SYMBOL_GROUPS = 4
 
 
 def daily_state_function():
-    """Per (symbol, day) state update, built here so that Spark ships it to workers by value.
+    """State update for a day and a group of symbols, built here so that Spark ships it to workers by value.
 
     Rows at or before the current watermark are late and dropped.  The state holds the running
-    total and count; an event-time timeout one millisecond before the day's end fires once the
-    watermark reaches the end of the day, and the day is emitted then, exactly once.
+    total and count of each symbol; an event-time timeout one millisecond before the day's end fires
+    once the watermark reaches the end of the day, and the day is emitted then, exactly once.
     """
     import datetime as dt
 
     import pandas as pd
 
+    def emitted(day, symbols, totals, counts):
+        return pd.DataFrame({"symbol": symbols, "day": day, "sentiment_score": totals, "n_scores": counts})
+
     def update(key, batches, state):
-        symbol, day = key
+        day, _ = key
+        held = state.get if state.exists else ([], [], [])
         if state.hasTimedOut:
-            total, count = state.get
             state.remove()
-            yield pd.DataFrame({"symbol": [symbol], "day": [day], "sentiment_score": [total],
-                                "n_scores": [count]})
+            yield emitted(day, *held)
             return
         watermark = state.getCurrentWatermarkMs()
-        seen = state.exists
-        total, count = state.get if seen else (None, 0)
+        totals, counts = dict(zip(held[0], held[1])), dict(zip(held[0], held[2]))
         for pdf in batches:
-            times = pd.to_datetime(pdf["created_time"], utc=True)
-            ms = times.astype("int64") // 1_000_000
-            fresh = pdf[(ms.to_numpy() > watermark)]
-            seen = seen or len(fresh) > 0
-            scores = fresh["score"].dropna().astype("float64")
-            if len(scores):
-                total = (0.0 if total is None else total) + float(scores.sum())
-                count += int(len(scores))
-        if not seen:
+            ms = pdf["created_time"].to_numpy("datetime64[ms]").astype("int64")
+            fresh = ms > watermark
+            for symbol, score in zip(pdf["symbol"].to_numpy()[fresh].tolist(), pdf["score"].to_numpy("float64")[fresh].tolist()):
+                total = totals.setdefault(symbol, None)
+                counts.setdefault(symbol, 0)
+                if score == score:  # a missing score is NaN here
+                    totals[symbol] = score if total is None else total + score
+                    counts[symbol] += 1
+        if not totals:
             return
+        found = list(totals), list(totals.values()), list(counts.values())
         end = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
         timeout = int(end.timestamp() * 1000) - 1
         if timeout > watermark:
-            state.update((total, count))
+            state.update(found)
             state.setTimeoutTimestamp(timeout)
         else:  # only late rows came, for a day that is over: its timeout would lie in the past
-            if state.exists:
-                state.remove()
-            yield pd.DataFrame({"symbol": [symbol], "day": [day], "sentiment_score": [total], "n_scores": [count]})
+            state.remove()
+            yield emitted(day, *found)
 
     return update
 
@@ -221,13 +223,14 @@ def daily_sentiment_stream(stream: DataFrame, delay: str = WATERMARK_DELAY) -> D
     """Per symbol and UTC day, total and count of non-null scores, emitted once the day has passed.
 
     A row is late, and dropped, when its time is at or before the watermark in force when its
-    micro-batch starts; a day is emitted once the watermark reaches its end.  Keyed state per
-    (symbol, day) in ``applyInPandasWithState`` with event-time timeouts, so state is bounded by
-    the days the watermark has not passed yet.
+    micro-batch starts; a day is emitted once the watermark reaches its end.  Keyed state per day and
+    group of symbols in ``applyInPandasWithState`` with event-time timeouts, so state is bounded by
+    the days the watermark has not passed yet, and many symbols need few calls.
     """
     keyed = (stream.withWatermark("created_time", delay)
-             .select("symbol", F.to_date("created_time").alias("day"), "created_time", "score"))
-    return keyed.groupBy("symbol", "day").applyInPandasWithState(
+             .select(F.to_date("created_time").alias("day"), F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_GROUPS)).alias("symbol_group"),
+                     "symbol", "created_time", "score"))
+    return keyed.groupBy("day", "symbol_group").applyInPandasWithState(
         daily_state_function(), DAILY_OUT, DAILY_STATE, "append", "EventTimeTimeout")
 
 
@@ -236,4 +239,5 @@ def run_daily_sentiment(stream: DataFrame, table_dir: str, checkpoint: str, dela
     """Append emitted days to a Parquet table."""
     writer = (daily_sentiment_stream(stream, delay).writeStream.queryName(name).outputMode("append")
               .format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    with _settings(stream.sparkSession, _state_partitions(stream.sparkSession)):
+        return _trigger(writer, available_now).start()

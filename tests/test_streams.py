@@ -50,7 +50,7 @@ def test_stops_between_deliveries_change_nothing(spark, tmp_path, name):
     assert results[0] == results[1] != []
 
 
-@pytest.mark.parametrize("name", ["final"])
+@pytest.mark.parametrize("name", ["final", "daily"])
 def test_small_states_have_no_more_partitions_than_cores(spark, tmp_path, name):
     key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
     before = spark.conf.get(key)
