@@ -126,6 +126,15 @@ def test_network_learns_what_needs_memory():
     assert np.mean((N.forward(w, x[300:])[0] - y[300:]) ** 2) < 0.1 * y.var()
 
 
+def test_networks_trained_side_by_side_equal_those_trained_alone():
+    rng = np.random.default_rng(3)
+    series = [(rng.uniform(size=(n, 4, 2)), rng.uniform(size=n), n) for n in (15, 61, 40, 61, 1)]
+    for (w, losses), one in zip(N.fit_side_by_side(series, epochs=3), series):
+        alone, alone_losses = N.fit(*one, epochs=3)
+        assert losses == alone_losses and len(losses) == 3
+        assert all((w[name] == alone[name]).all() for name in w)
+
+
 def test_forecast_depends_on_neither_order_nor_later_closes(spark):
     rows = made_up_bars("AAA", 180, 8) + made_up_bars("BBB", 60, 9) + made_up_bars("CCC", 12, 10)
     daily = spark.createDataFrame(rows, DAILY)
