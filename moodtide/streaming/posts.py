@@ -8,7 +8,8 @@ A micro-batch gives the numbers of the lines that are new or came to be first.
 from the archive folder again, which keeps texts out of the state.  Both outputs are written under the
 batch's number; a batch that is repeated after a stop replaces its own folders.
 
-Cleaning and scoring use the inline word tables (map literals) where these are small.
+Cleaning and scoring use the inline word tables (map literals) where these are small.  They take far longer than
+reading, so posts are dealt evenly to tasks first, however few files the lines came in.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from moodtide.sources.files import ARCHIVE_SCHEMA
 
 SCORED = "line_id long, symbol string, text_key string, created_at timestamp, tokens array<string>, polarity double, subjectivity double"
 UNUSABLE = "line_id long, source_file string, reason string"
+POSTS_PER_TASK = 10_000
 
 
 def read_posts_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -39,9 +41,9 @@ def first_lines(stream: DataFrame) -> DataFrame:
     ).agg(F.min("line_id").alias("line_id"))
 
 
-def write_outputs(lines: DataFrame, stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame, out_dir: str, batch_id: int) -> None:
-    """The scored posts and the unusable ones among ``lines``, each in the batch's own folder."""
-    posts = P.valid_posts(lines).withColumn("text_key", F.sha2("tweet", 256))
+def write_outputs(lines: DataFrame, stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame, out_dir: str, batch_id: int, tasks: int) -> None:
+    """The scored posts, by ``tasks`` tasks, and the unusable ones among ``lines``, each in the batch's own folder."""
+    posts = P.valid_posts(lines.repartition(tasks, "line_id")).withColumn("text_key", F.sha2("tweet", 256))
     scored = score_tokens(P.clean_tokens(posts, stop_words, lemmas), lexicon)
     for name, schema, rows in (("scored", SCORED, scored), ("quarantine", UNUSABLE, P.quarantine(lines))):
         columns = [field.split()[0] for field in schema.split(", ")]
@@ -53,10 +55,10 @@ def run_post_stream(stream: DataFrame, archive_dir: str, stop_words: DataFrame,
     """Score new posts and set unusable lines aside; ``archive_dir`` is the folder that ``stream`` reads."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         numbers = batch.select("line_id").persist()
-        low, high = numbers.agg(F.min("line_id"), F.max("line_id")).first()
+        low, high, count = numbers.agg(F.min("line_id"), F.max("line_id"), F.count(F.lit(1))).first()
         archive = batch.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir)
         lines = archive.where(F.col("line_id").between(low, high)).join(numbers, "line_id", "left_semi")
-        write_outputs(lines, stop_words, lemmas, lexicon, out_dir, batch_id)
+        write_outputs(lines, stop_words, lemmas, lexicon, out_dir, batch_id, count // POSTS_PER_TASK + 1)
         numbers.unpersist()
 
     writer = (first_lines(stream).writeStream.queryName(name).outputMode("update")

@@ -109,3 +109,15 @@ def test_failure_between_both_outputs_of_the_post_stream(spark, tmp_path, monkey
     assert len(found) == 16
     unusable = posts.read_unusable_lines(spark, out)
     assert sorted(map(tuple, unusable.select("line_id", "source_file", "reason").collect())) == sorted(map(tuple, P.quarantine(archive).collect()))
+
+
+def test_posts_of_one_file_are_scored_by_several_tasks(spark, tmp_path, monkeypatch):
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    words = [spark.createDataFrame([], "word string"), spark.createDataFrame([], "form string, lemma string"),
+             spark.createDataFrame([("good", 0.5, 0.5, 1.0, False)], "word string, polarity double, subjectivity double, intensity double, is_modifier boolean")]
+    lines = [line for first in range(0, 100, 10) for line in archive_lines(first)]
+    spark.createDataFrame(lines, ARCHIVE_SCHEMA).repartition(1).write.parquet(source)
+    monkeypatch.setattr(posts, "POSTS_PER_TASK", 20)
+    posts.run_post_stream(posts.read_posts_stream(spark, source), source, *words, out, f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(list((tmp_path / "out" / "scored" / "batch_id=0").glob("part-*"))) > 1
+    assert posts.read_scored_posts(spark, out).count() == 51
